@@ -110,10 +110,8 @@ SENSORS = Profile(
         "engine_temperature", "brake_pad_thickness", "tire_pressure",
         "maintenance_type", "anomaly_indication",
     ),
-    schema_numerical=(
-        "Engine Temperature (°C)", "Brake Pad Thickness (mm)", "Tire Pressure (PSI)",
-    ),
-    schema_categorical=("Maintenance Type",),
+    schema_numerical=SENSOR_NUMERIC,
+    schema_categorical=("maintenance_type",),
     ignored=("check_id", "vin", "checked_at"),
     log_keys={
         "engine_temperature": "Engine Temperature (°C)",

@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 WORKSPACE_CONF = "fleetlens.workspace"
@@ -49,6 +50,16 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return output_path(spark, *parts, uuid.uuid4().hex[:12])
 
 
+def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet"):
+    """The table at ``path``, or None when nothing has been written there yet."""
+    try:
+        return spark.read.format(fmt).load(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, setting one only if unset."""
     sc = spark.sparkContext
