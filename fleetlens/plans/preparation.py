@@ -73,6 +73,9 @@ RECIPES = {
     SENSORS.name: Recipe(SENSORS, "maintenance_type", scaled=SENSORS.numeric, encode_label=True),
     ENGINE.name: Recipe(ENGINE, "engine_condition", scaled=ENGINE.numeric, oversample=True),
 }
+# The binary anomaly preset of the sensor profile, used for scoring car-sensor requests.
+SENSOR_ANOMALY = "cars_hyundai_anomaly"
+RECIPES[SENSOR_ANOMALY] = Recipe(SENSORS, "anomaly_indication", nominal=("maintenance_type",), scaled=SENSORS.numeric)
 
 
 @dataclass
@@ -95,8 +98,8 @@ def cleaned(spark: SparkSession, data_dir: str, p: Profile) -> DataFrame:
     return cl.fill_missing(cl.dedupe_rows(raw, p.schema_columns, keep_smallest=p.id_col))
 
 
-def split_rows(spark: SparkSession, data_dir: str, p: Profile, seed: int = SEED) -> DataFrame:
-    rec = RECIPES[p.name]
+def split_rows(spark: SparkSession, data_dir: str, p: Profile, seed: int = SEED, recipe: str | None = None) -> DataFrame:
+    rec = RECIPES[recipe or p.name]
     return fe.stratified_split(cleaned(spark, data_dir, p), p.id_col, rec.label, seed, TEST_SHARE)
 
 
@@ -124,7 +127,7 @@ def prepare(
     raw = read_table(spark, data_dir, p.table)
     prof.snapshot(raw, p.name, p.numeric, p.categorical).write.mode("overwrite").parquet(f"{root}/snapshot")
 
-    split = session.cut_lineage(split_rows(spark, data_dir, p, seed))
+    split = session.cut_lineage(split_rows(spark, data_dir, p, seed, recipe=profile_name))
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
 
