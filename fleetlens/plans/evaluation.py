@@ -93,3 +93,41 @@ def score_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.select(
         "log_id", "status", "score", F.round(c * 100, 0).cast("int").alias("confidence_pct")
     )
+
+
+# Reference SQL (DuckDB) over the raw tables, registered as views under their names.
+DECODE_PREDICTIONS_SQL = """
+SELECT log_id, score, CAST(CASE WHEN score >= 0.5 THEN 1 ELSE 0 END AS INTEGER) AS decoded
+FROM prediction_log
+"""
+
+SCORE_CONFIDENCE_SQL = """
+SELECT log_id, status, score,
+       CAST(round(100 * CASE WHEN lower(status) LIKE '%required%' THEN score ELSE 1 - score END) AS INTEGER)
+         AS confidence_pct
+FROM prediction_log
+"""
+
+CLASSIFICATION_METRICS_SQL = """
+WITH p AS (
+  SELECT DISTINCT reading_id, engine_condition AS truth,
+         least(1.0, greatest(0.0, (coolant_temp - 70) / 40)) AS score
+  FROM engine_telemetry
+  WHERE engine_condition IS NOT NULL AND coolant_temp IS NOT NULL AND NOT isnan(coolant_temp)
+), c AS (
+  SELECT count(*) AS n,
+         count(*) FILTER (WHERE truth = 1 AND score >= 0.5) AS tp,
+         count(*) FILTER (WHERE truth <> 1 AND score >= 0.5) AS fp,
+         count(*) FILTER (WHERE truth = 1 AND score < 0.5) AS fn,
+         count(*) FILTER (WHERE truth <> 1 AND score < 0.5) AS tn
+  FROM p
+), m AS (
+  SELECT *, CASE WHEN n = 0 THEN 0 ELSE (tp + tn) / n END AS accuracy,
+         CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp) END AS precision,
+         CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END AS recall
+  FROM c
+)
+SELECT n, tp, fp, fn, tn, accuracy, precision, recall,
+       CASE WHEN precision + recall = 0 THEN 0 ELSE 2 * precision * recall / (precision + recall) END AS f1
+FROM m
+"""

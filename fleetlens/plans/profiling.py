@@ -114,3 +114,48 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for p, df in _datasets(spark, data_dir)
     )
+
+
+def _numeric_summary_sql() -> str:
+    parts = []
+    for p in PROFILES.values():
+        for f in p.numeric:
+            v = f'CASE WHEN isnan(CAST("{f}" AS DOUBLE)) THEN NULL ELSE CAST("{f}" AS DOUBLE) END'
+            parts.append(
+                f"SELECT '{p.name}' AS profile_name, '{f}' AS feature, count({v}) AS n, min({v}) AS min, "
+                f"max({v}) AS max, avg({v}) AS mean, CASE WHEN count({v}) > 1 THEN stddev_samp({v}) END AS std "
+                f"FROM {p.table}"
+            )
+    return "SELECT * FROM (\n" + "\nUNION ALL\n".join(parts) + "\n) WHERE n > 0"
+
+
+def _category_counts_sql() -> str:
+    parts = []
+    for p in PROFILES.values():
+        for f in p.categorical:
+            parts.append(
+                f"SELECT '{p.name}' AS profile_name, '{f}' AS feature, coalesce(CAST(\"{f}\" AS VARCHAR), 'nan') AS value, "
+                f"count(*) AS count FROM {p.table} GROUP BY 3"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _class_balance_sql() -> str:
+    parts = [
+        f"SELECT '{p.name}' AS profile_name, CAST({p.target} AS VARCHAR) AS class, count(*) AS count "
+        f"FROM {p.table} GROUP BY 2"
+        for p in PROFILES.values()
+    ]
+    return (
+        "WITH c AS (\n" + "\nUNION ALL\n".join(parts) + "\n)\n"
+        "SELECT profile_name, class, count, CAST(count(*) OVER (PARTITION BY profile_name) AS INTEGER) AS n_classes, "
+        "min(count) OVER (PARTITION BY profile_name) AS min_count, "
+        "(count(*) OVER (PARTITION BY profile_name) >= 2 AND min(count) OVER (PARTITION BY profile_name) >= 2) AS stratify "
+        "FROM c"
+    )
+
+
+# Reference SQL (DuckDB) over the raw tables, registered as views under their names.
+NUMERIC_SUMMARY_SQL = _numeric_summary_sql()
+CATEGORY_COUNTS_SQL = _category_counts_sql()
+CLASS_BALANCE_SQL = _class_balance_sql()
