@@ -120,7 +120,7 @@ def _type(df: DataFrame, col: str) -> str:
 
 
 def _with_label(fn, label_col: str):
-    def wrapped(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def wrapped(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         out = fn(pdf)
         out.insert(0, label_col, key[0])
         return out
