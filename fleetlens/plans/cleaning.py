@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlens.operators import cleaning as cl
 from fleetlens.plans.profiles import ENGINE, PROFILES, SENSORS, VEHICLE, VEHICLE_COLUMNS, VEHICLE_DROP
