@@ -81,3 +81,29 @@ def resolve_target(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(
         rows, "profile_name string, target string, features array<string>, n_features int"
     )
+
+
+def _quoted(cols) -> str:
+    return ", ".join(f'"{c}"' for c in cols)
+
+
+# Reference SQL (DuckDB) over the raw tables, registered as views under their names.
+DEDUPE_RECORDS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY {_quoted(VEHICLE_COLUMNS)} ORDER BY record_no) AS rn
+  FROM fleet_records
+) WHERE rn = 1
+"""
+
+DROP_CONFIGURED_FEATURES_SQL = f"SELECT * EXCLUDE ({_quoted(VEHICLE_DROP)}) FROM fleet_records"
+
+DEFAULT_VEHICLE_ATTRIBUTES_SQL = """
+SELECT record_no, vin, coalesce(Vehicle_Age, 0) AS Vehicle_Age, coalesce(Engine_Size, 0) AS Engine_Size,
+       CASE WHEN Vehicle_Model IS NULL OR regexp_replace(Vehicle_Model, '^\\s+|\\s+$', '', 'g') = '' THEN 'Car'
+            ELSE Vehicle_Model END AS Vehicle_Model,
+       CASE WHEN Fuel_Type IS NULL OR regexp_replace(Fuel_Type, '^\\s+|\\s+$', '', 'g') = '' THEN 'Petrol'
+            ELSE Fuel_Type END AS Fuel_Type,
+       CASE WHEN Transmission_Type IS NULL OR regexp_replace(Transmission_Type, '^\\s+|\\s+$', '', 'g') = ''
+            THEN 'Automatic' ELSE Transmission_Type END AS Transmission_Type
+FROM fleet_records
+"""

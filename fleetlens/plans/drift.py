@@ -243,3 +243,11 @@ def drift_history_daily(
         (F.col("as_of_date") >= F.lit(first.date())) & (F.col("as_of_date") <= F.lit(last.date()))
     )
     return stored.select("as_of", "profile_name", "feature", "psi", "verdict", "n_live")
+
+
+# Reference SQL (DuckDB) over the raw tables, registered as views under their names.
+TRAILING_WINDOW_LOG_SQL = """
+SELECT * FROM prediction_log
+WHERE profile_name = 'engine_data'
+  AND ts >= TIMESTAMPTZ '2025-03-24 00:00:00+00' AND ts <= TIMESTAMPTZ '2025-03-31 00:00:00+00'
+"""

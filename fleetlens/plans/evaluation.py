@@ -131,3 +131,17 @@ SELECT n, tp, fp, fn, tn, accuracy, precision, recall,
        CASE WHEN precision + recall = 0 THEN 0 ELSE 2 * precision * recall / (precision + recall) END AS f1
 FROM m
 """
+
+ROC_AUC_BINARY_SQL = """
+WITH p AS (
+  SELECT DISTINCT reading_id, engine_condition AS y,
+         least(1.0, greatest(0.0, (coolant_temp - 70) / 40)) AS s
+  FROM engine_telemetry
+  WHERE engine_condition IS NOT NULL AND coolant_temp IS NOT NULL AND NOT isnan(coolant_temp)
+), r AS (SELECT y, rank() OVER (ORDER BY s) + (count(*) OVER (PARTITION BY s) - 1) / 2.0 AS avg_rank FROM p),
+c AS (SELECT count(*) FILTER (WHERE y = 1) AS n_pos, count(*) FILTER (WHERE y <> 1) AS n_neg,
+             sum(avg_rank) FILTER (WHERE y = 1) AS rank_sum FROM r)
+SELECT n_pos, n_neg,
+       CASE WHEN n_pos > 0 AND n_neg > 0 THEN (rank_sum - n_pos * (n_pos + 1) / 2.0) / (n_pos * n_neg) END AS auc
+FROM c
+"""

@@ -181,3 +181,13 @@ def drop_uninformative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector(df: DataFrame, array_col: str = "feature_array") -> DataFrame:
     return df.withColumn("features", array_to_vector(array_col))
+
+
+# Reference SQL (DuckDB) over the raw tables, registered as views under their names.
+ORDINAL_ENCODE_SQL = """
+SELECT record_no,
+       CAST(coalesce(list_position(['Worn Out', 'Good', 'New'], Tire_Condition), 0) - 1 AS INTEGER) AS tire_code,
+       CAST(coalesce(list_position(['Worn Out', 'Good', 'New'], Brake_Condition), 0) - 1 AS INTEGER) AS brake_code,
+       CAST(coalesce(list_position(['Weak', 'Good', 'Strong'], Battery_Status), 0) - 1 AS INTEGER) AS battery_code
+FROM fleet_records
+"""

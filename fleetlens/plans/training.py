@@ -12,9 +12,10 @@ import json
 import math
 import random
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens import session
@@ -25,7 +26,7 @@ from fleetlens.operators.smote import smote
 from fleetlens.plans import preparation as prep
 from fleetlens.plans.profiles import ENGINE, PROFILES, SENSORS, VEHICLE
 
-PARALLEL_FITS = 4
+PARALLEL_FITS = 8
 TRIALS = 20
 FOLDS = 3
 FOREST_SPACES = {
@@ -113,144 +114,179 @@ def _folded_raw(spark: SparkSession, data_dir: str, profile: str) -> DataFrame:
     return train.withColumn("label", label.cast("double"))
 
 
-def _fold_pipeline(profile: str, seed: int = prep.SEED):
-    """Per round: fit the encoders on the training folds and oversample them."""
+def _fit_round(profile: str, train: DataFrame, held: DataFrame, seed: int = prep.SEED):
+    """One cross-validation round: encoders fitted on the training folds only,
+    which are then oversampled; the held-out fold is only transformed."""
     rec = prep.RECIPES[profile]
     pr = rec.profile
-
-    def fit_round(train: DataFrame, held: DataFrame):
-        vec = prep.FeatureVectorizer(
-            ordinalCols=list(rec.ordinal), ordinalLevels=[list(prep.ORDINAL_LEVELS[c]) for c in rec.ordinal],
-            nominalCols=list(rec.nominal), scaledCols=list(rec.scaled),
-        ).fit(train)
-        tr = vec.transform(train).select(pr.id_col, "label", "feature_array", "features")
-        te = vec.transform(held).select(pr.id_col, "label", "feature_array", "features")
-        if rec.oversample:
-            n = len(vec.feature_names())
-            wide = tr.select(pr.id_col, "label", *[F.col("feature_array")[i].alias(f"_f{i}") for i in range(n)])
-            grown = smote(wide, pr.id_col, "label", [f"_f{i}" for i in range(n)], seed=seed)
-            arr = F.array(*[F.col(f"_f{i}") for i in range(n)])
-            tr = grown.select(pr.id_col, "label", arr.alias("feature_array")).withColumn(
-                "features", prep.array_to_vector("feature_array")
-            )
-        return tr, te, len(vec.feature_names())
-
-    return fit_round
-
-
-def _cv(make, rows: DataFrame, profile: str, k_classes: int) -> list[tuple[int, int, float]]:
-    fit_round = _fold_pipeline(profile)
-
-    def one(fold: int):
-        tr, te, dim = fit_round(rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold))
-        model = md.fit(make(tr, dim), tr)
-        scored = md.with_scores(model.transform(te), k_classes).withColumn("y", F.col("label").cast("int"))
-        f1 = mt.classification_metrics(scored, "y", "prediction").first()["f1"]
-        return fold, te.count(), float(f1)
-
-    with ThreadPoolExecutor(max_workers=min(FOLDS, PARALLEL_FITS)) as pool:
-        return list(pool.map(one, range(FOLDS)))
+    vec = prep.FeatureVectorizer(
+        ordinalCols=list(rec.ordinal), ordinalLevels=[list(prep.ORDINAL_LEVELS[c]) for c in rec.ordinal],
+        nominalCols=list(rec.nominal), scaledCols=list(rec.scaled),
+    ).fit(train)
+    tr = vec.transform(train).select(pr.id_col, "label", "feature_array", "features")
+    te = vec.transform(held).select(pr.id_col, "label", "feature_array", "features")
+    if rec.oversample:
+        n = len(vec.feature_names())
+        wide = tr.select(pr.id_col, "label", *[F.col("feature_array")[i].alias(f"_f{i}") for i in range(n)])
+        grown = smote(wide, pr.id_col, "label", [f"_f{i}" for i in range(n)], seed=seed)
+        arr = F.array(*[F.col(f"_f{i}") for i in range(n)])
+        tr = grown.select(pr.id_col, "label", arr.alias("feature_array")).withColumn(
+            "features", prep.array_to_vector("feature_array")
+        )
+    return tr, te, len(vec.feature_names())
+
+
+@dataclass
+class FoldSets:
+    """Materialised cross-validation rounds of one profile."""
+
+    profile: str
+    rounds: list  # (train, held_out) per fold, both with label, feature_array, features
+    dim: int
+    n_classes: int
+    sizes: list
+
+
+def fold_sets(spark: SparkSession, data_dir: str, profile: str, seed: int = prep.SEED) -> FoldSets:
+    """Build the three rounds once (encoders and oversampling per round) and
+    checkpoint them, so every trial of a search only fits a model."""
+    rows = session.cut_lineage(_folded_raw(spark, data_dir, profile))
+    k = max(2, rows.select("label").distinct().count())
+    rounds, sizes, dim = [], [], 0
+    parts = spark.sparkContext.defaultParallelism
+    for fold in range(FOLDS):
+        tr, te, dim = _fit_round(profile, rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold), seed)
+        tr = session.cut_lineage(tr.select("label", "feature_array", "features").repartition(parts))
+        te = session.cut_lineage(te.select("label", "feature_array", "features"))
+        rounds.append((tr, te))
+        sizes.append(te.count())
+    return FoldSets(profile, rounds, dim, k, sizes)
+
+
+def _round_f1(make, fs: FoldSets, fold: int) -> float:
+    tr, te = fs.rounds[fold]
+    model = md.fit(make(tr, fs.dim), tr)
+    scored = md.with_scores(model.transform(te), fs.n_classes).withColumn("y", F.col("label").cast("int"))
+    return float(mt.classification_metrics(scored, "y", "prediction").first()["f1"])
+
+
+def cv_scores(makers: list, fs: FoldSets) -> list[list[float]]:
+    """F1 per fold for each estimator maker; all (maker, fold) fits run
+    concurrently from a thread pool."""
+    jobs = [(i, fold) for i in range(len(makers)) for fold in range(FOLDS)]
+    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+        f1s = list(pool.map(lambda j: _round_f1(makers[j[0]], fs, j[1]), jobs))
+    out = [[0.0] * FOLDS for _ in makers]
+    for (i, fold), f in zip(jobs, f1s):
+        out[i][fold] = f
+    return out
 
 
 def cross_validate_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-fold F1 of the baseline forest on the vehicle training rows."""
-    rows = _folded_raw(spark, data_dir, VEHICLE.name)
-    folds = _cv(lambda tr, dim: md.forest(md.FOREST_BASELINE), rows, VEHICLE.name, 2)
-    mean = sum(f for _, _, f in folds) / len(folds)
+    fs = fold_sets(spark, data_dir, VEHICLE.name)
+    folds = cv_scores([lambda tr, dim: md.forest(md.FOREST_BASELINE)], fs)[0]
+    mean = sum(folds) / len(folds)
     return spark.createDataFrame(
-        [(f, n, s, mean) for f, n, s in folds], "fold int, n_rows bigint, f1 double, mean_f1 double"
+        [(f, n, s, mean) for f, (n, s) in enumerate(zip(fs.sizes, folds))],
+        "fold int, n_rows bigint, f1 double, mean_f1 double",
     )
 
 
-def _classes_of(rows: DataFrame) -> int:
-    return rows.select("label").distinct().count()
-
-
-def search(spark: SparkSession, data_dir: str, profile: str, family: str, trials: int, seed: int = prep.SEED):
-    """Seeded random search: list of (trial, params, cv_f1)."""
-    rows = session.cut_lineage(_folded_raw(spark, data_dir, profile))
-    k = max(2, _classes_of(rows))
+def _sample(profile: str, family: str, trials: int, seed: int) -> list[dict]:
     rng = random.Random(f"{seed}:{profile}:{family}")
     if family == "random_forest":
-        params = [md.sample_forest_params(FOREST_SPACES[profile], rng) for _ in range(trials)]
-    else:
-        params = [md.sample_svm_params(rng) for _ in range(trials)]
+        return [md.sample_forest_params(FOREST_SPACES[profile], rng) for _ in range(trials)]
+    return [md.sample_svm_params(rng) for _ in range(trials)]
+
 
-    def make_for(pr: dict):
-        if family == "random_forest":
-            return lambda tr, dim: md.forest(pr, seed)
-        return lambda tr, dim: md.kernel_svm(tr, dim, c=pr["C"], kernel=pr["kernel"], gamma=pr["gamma"],
-                                             degree=pr.get("degree", 3), n_classes=k, seed=seed)
+def _maker(family: str, params: dict, k: int, seed: int):
+    if family == "random_forest":
+        return lambda tr, dim: md.forest(params, seed)
+    return lambda tr, dim: md.kernel_svm(
+        tr, dim, c=float(params["C"]), kernel=params["kernel"], gamma=params["gamma"],
+        degree=int(params.get("degree", 3)), n_classes=k, seed=seed,
+    )
 
-    def one(i: int):
-        folds = _cv(make_for(params[i]), rows, profile, k)
-        return i + 1, {key: str(v) for key, v in params[i].items()}, sum(f for _, _, f in folds) / len(folds)
 
-    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
-        return list(pool.map(one, range(trials)))
+def search(fs: FoldSets, family: str, trials: int, seed: int = prep.SEED):
+    """Seeded random search: list of (trial, params as text, mean cv F1)."""
+    params = _sample(fs.profile, family, trials, seed)
+    scores = cv_scores([_maker(family, p, fs.n_classes, seed) for p in params], fs)
+    return [
+        (i + 1, {key: str(v) for key, v in p.items()}, sum(f) / len(f))
+        for i, (p, f) in enumerate(zip(params, scores))
+    ]
 
 
 def _best(trials) -> int:
-    best = max(trials, key=lambda t: (t[2], -t[0]))
-    return best[0]
+    """Trial number with the highest score, the earliest on ties."""
+    return max(trials, key=lambda t: (t[2], -t[0]))[0]
 
 
-def _refit(spark: SparkSession, data_dir: str, profile: str, family: str, params: dict) -> tuple[prep.Prepared, PipelineModel]:
-    p = prep.prepare(spark, data_dir, profile)
-    dim = len(p.preprocessor.feature_names())
+def _typed_params(family: str, params: dict) -> dict:
     if family == "random_forest":
-        est = md.forest({k: (v if k == "max_features" else float(v)) for k, v in params.items()})
-    else:
-        est = md.kernel_svm(p.train, dim, c=float(params["C"]), kernel=params["kernel"], gamma=params["gamma"],
-                            degree=int(float(params.get("degree", 3))), n_classes=n_classes(p))
-    model = md.fit(est, p.train)
+        return {k: (v if k == "max_features" else int(float(v))) for k, v in params.items()}
+    out = {"kernel": params["kernel"], "C": float(params["C"]), "gamma": params["gamma"]}
+    if "degree" in params:
+        out["degree"] = int(float(params["degree"]))
+    return out
+
+
+def refit(p: prep.Prepared, family: str, params: dict, seed: int = prep.SEED) -> PipelineModel:
+    """Fit the chosen setting on all training rows and save it with its preprocessor."""
+    dim = len(p.preprocessor.feature_names())
+    model = md.fit(_maker(family, _typed_params(family, params), n_classes(p), seed)(p.train, dim), p.train)
     save_with_preprocessor(p, model, f"tuned_{family}")
-    return p, model
+    return model
+
+
+def tuned(spark: SparkSession, data_dir: str, profile: str, trials: int = TRIALS):
+    """Search for a profile (forest, or forest against SVM for the sensor
+    profile), then refit the winner. Returns (trials per family, chosen
+    family, prepared sets, refitted model)."""
+    fs = fold_sets(spark, data_dir, profile)
+    if profile == SENSORS.name:
+        per_family = max(5, math.ceil(trials / 2))
+        results = {fam: search(fs, fam, per_family) for fam in ("random_forest", "svm")}
+        best = {fam: max(f for _, _, f in res) for fam, res in results.items()}
+        chosen = "random_forest" if best["random_forest"] >= best["svm"] else "svm"
+    else:
+        results = {"random_forest": search(fs, "random_forest", trials)}
+        chosen = "random_forest"
+    p = prep.prepare(spark, data_dir, profile)
+    winner = results[chosen][_best(results[chosen]) - 1][1]
+    return results, chosen, p, refit(p, chosen, winner)
 
 
 def tune_forest(spark: SparkSession, data_dir: str, trials: int = TRIALS) -> DataFrame:
     """Random search of forest settings per profile; the best is refit and saved."""
     rows = []
     for profile in PROFILES:
-        result = search(spark, data_dir, profile, "random_forest", trials)
+        fs = fold_sets(spark, data_dir, profile)
+        result = search(fs, "random_forest", trials)
         best = _best(result)
-        _refit(spark, data_dir, profile, "random_forest", dict(result[best - 1][1]))
+        refit(prep.prepare(spark, data_dir, profile), "random_forest", result[best - 1][1])
         rows += [(profile, t, p, f, t == best) for t, p, f in result]
     return spark.createDataFrame(
         rows, "profile_name string, trial int, params map<string,string>, cv_f1 double, best boolean"
     )
 
 
-def family_search(spark: SparkSession, data_dir: str, trials: int = TRIALS):
-    per_family = max(5, math.ceil(trials / 2))
-    out = {}
-    for family in ("random_forest", "svm"):
-        out[family] = search(spark, data_dir, SENSORS.name, family, per_family)
-    best_rf = max(f for _, _, f in out["random_forest"])
-    best_svm = max(f for _, _, f in out["svm"])
-    chosen = "random_forest" if best_rf >= best_svm else "svm"
-    return out, chosen
-
-
 def select_model_family(spark: SparkSession, data_dir: str, trials: int = TRIALS) -> DataFrame:
     """Forest against SVM for the sensor profile; the higher CV score wins, forest on ties."""
-    out, chosen = family_search(spark, data_dir, trials)
-    result = out[chosen]
-    _refit(spark, data_dir, SENSORS.name, chosen, dict(result[_best(result) - 1][1]))
-    rows = [(fam, len(res), max(f for _, _, f in res), fam == chosen) for fam, res in out.items()]
+    results, chosen, _, _ = tuned(spark, data_dir, SENSORS.name, trials)
+    rows = [(fam, len(res), max(f for _, _, f in res), fam == chosen) for fam, res in results.items()]
     return spark.createDataFrame(rows, "family string, n_trials int, best_cv_f1 double, chosen boolean")
 
 
 def train_sensor_multiclass(spark: SparkSession, data_dir: str, trials: int = TRIALS) -> DataFrame:
     """Multiclass maintenance-type model for the sensor profile, returning class names."""
-    out, chosen = family_search(spark, data_dir, trials)
-    result = out[chosen]
-    p, model = _refit(spark, data_dir, SENSORS.name, chosen, dict(result[_best(result) - 1][1]))
+    _, chosen, p, model = tuned(spark, data_dir, SENSORS.name, trials)
     spark.createDataFrame([(json.dumps(p.classes),)], "classes string").write.mode("overwrite").parquet(
         f"{p.path}/models/tuned_{chosen}_classes"
     )
-    k = n_classes(p)
-    scored = md.with_scores(model.transform(p.test), k)
+    scored = md.with_scores(model.transform(p.test), n_classes(p))
     names = F.array(*[F.lit(c) for c in p.classes])
     return scored.select(
         "check_id",
@@ -260,46 +296,48 @@ def train_sensor_multiclass(spark: SparkSession, data_dir: str, trials: int = TR
     )
 
 
-def leaderboard_for(spark: SparkSession, data_dir: str, profile: str, trials: int = TRIALS) -> DataFrame:
-    """Metrics of the four baselines and the tuned model on the profile's test set."""
-    p = prep.prepare(spark, data_dir, profile)
+def _metrics_row(model: PipelineModel, p: prep.Prepared) -> tuple:
+    k = n_classes(p)
+    scored = md.with_scores(model.transform(p.test), k).withColumn("y", F.col("label").cast("int"))
+    scored = session.cut_lineage(scored)
+    m = mt.classification_metrics(scored, "y", "prediction").first()
+    if k <= 2:
+        auc = mt.auc(scored, "y", "score").first()["auc"]
+    else:
+        per = scored.select("y", F.posexplode("class_scores").alias("cls", "s"))
+        aucs = mt.auc(per, "y", "s", by=["cls"], positive=F.col("y") == F.col("cls")).collect()
+        scored_classes = [a for a in aucs if a["auc"] is not None]
+        total = sum(a["n_pos"] for a in scored_classes)
+        auc = sum(a["auc"] * a["n_pos"] for a in scored_classes) / total if total else None
+    return m["f1"], m["precision"], m["recall"], m["accuracy"], auc
+
+
+def board(spark: SparkSession, p: prep.Prepared, profile: str, family: str, tuned_model: PipelineModel) -> DataFrame:
+    """Test-set metrics of the tuned model and the four baselines, ranked by F1
+    (ties by name). A baseline that fails to fit is left out."""
     k = n_classes(p)
     dim = len(p.preprocessor.feature_names())
-    models = []
+    fitted = [("tuned_" + family, family, True, tuned_model)]
     for kind in ("logistic_regression", "random_forest", "svm", "boosted_trees"):
         try:
-            models.append((kind, kind, False, md.fit(make_baseline(kind, p.train, dim, k), p.train)))
+            fitted.append((kind, kind, False, md.fit(make_baseline(kind, p.train, dim, k), p.train)))
         except Exception:
             continue
-    if profile == SENSORS.name:
-        out, family = family_search(spark, data_dir, trials)
-        result = out[family]
-    else:
-        family, result = "random_forest", search(spark, data_dir, profile, "random_forest", trials)
-    _, tuned = _refit(spark, data_dir, profile, family, dict(result[_best(result) - 1][1]))
-    models.append(("tuned_" + family, family, True, tuned))
-    rows = []
-    for name, fam, is_tuned, model in models:
-        scored = md.with_scores(model.transform(p.test), k).withColumn("y", F.col("label").cast("int"))
-        m = mt.classification_metrics(scored, "y", "prediction").first()
-        if k <= 2:
-            auc = mt.auc(scored, "y", "score").first()["auc"]
-        else:
-            per = scored.select("y", F.posexplode("class_scores").alias("cls", "s"))
-            aucs = mt.auc(per, "y", "s", by=["cls"], positive=F.col("y") == F.col("cls")).collect()
-            tot = sum(a["n_pos"] for a in aucs if a["auc"] is not None)
-            auc = (sum(a["auc"] * a["n_pos"] for a in aucs if a["auc"] is not None) / tot) if tot else None
-        rows.append((profile, name, fam, is_tuned, m["f1"], m["precision"], m["recall"], m["accuracy"], auc))
+    rows = [(profile, name, fam, is_tuned, *_metrics_row(model, p)) for name, fam, is_tuned, model in fitted]
     df = spark.createDataFrame(
         rows, "profile_name string, name string, family string, is_tuned boolean, f1 double, precision double, "
               "recall double, accuracy double, roc_auc double",
     )
-    from pyspark.sql import Window
-
     w = Window.partitionBy("profile_name").orderBy(F.desc("f1"), "name")
     return df.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def leaderboard_for(spark: SparkSession, data_dir: str, profile: str, trials: int = TRIALS) -> DataFrame:
+    """The four baselines and the tuned model of a profile, scored on its test set and ranked."""
+    _, family, p, tuned_model = tuned(spark, data_dir, profile, trials)
+    return board(spark, p, profile, family, tuned_model)
+
+
 def model_leaderboard(spark: SparkSession, data_dir: str, trials: int = TRIALS) -> DataFrame:
     """Leaderboard of every profile; appended to the leaderboard history."""
     boards = [leaderboard_for(spark, data_dir, pr, trials) for pr in PROFILES]
@@ -311,3 +349,81 @@ def model_leaderboard(spark: SparkSession, data_dir: str, trials: int = TRIALS)
         session.output_path(spark, "leaderboard_history", session.dataset_tag(data_dir))
     )
     return out
+
+
+KEEP_RUNS = 3
+
+
+def _champion_f1(spark: SparkSession, data_dir: str) -> dict:
+    """F1 of each profile's newest promoted run in the run history."""
+    from fleetlens.sources.tables import read_table
+
+    runs = read_table(spark, data_dir, "model_runs")
+    promoted = F.coalesce(F.col("promoted"), F.lit(False))
+    rows = runs.groupBy("profile_name").agg(
+        F.max_by(F.when(promoted, F.struct(F.col("metrics.f1").alias("f1"))),
+                 F.when(promoted, F.struct("created_at", "run_id"))).alias("c")
+    ).collect()
+    return {r["profile_name"]: (r["c"]["f1"] if r["c"] is not None else None) for r in rows}
+
+
+def train_profiles(spark: SparkSession, data_dir: str, profiles=None, trials: int = TRIALS) -> DataFrame:
+    """The whole training run per profile: store the run's dataset copy,
+    validate it, prepare, tune, build the leaderboard, compare with the
+    champion, and publish only a strict improvement.
+
+    A failed validation ends that profile's run. Published models are added
+    to the serving registry with their manifest; only the newest runs per
+    profile stay registered, older ones are marked expired.
+    """
+    from fleetlens.operators import cleaning as cl
+    from fleetlens.plans import scoring
+    from fleetlens.sources.tables import read_table
+
+    names = list(profiles or PROFILES)
+    champions = _champion_f1(spark, data_dir)
+    run_id = session.fresh_path(spark, "runs").rsplit("/", 1)[-1]
+    tag = session.dataset_tag(data_dir)
+    out = []
+    for name in names:
+        pr = PROFILES[name]
+        raw = read_table(spark, data_dir, pr.table)
+        raw.withColumn("run_id", F.lit(run_id)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("run_id").parquet(session.output_path(spark, "training_runs", tag, name, "dataset"))
+        check = cl.schema_check(raw.columns, pr.schema_columns, pr.ignored)
+        champion = champions.get(name)
+        if not check["passed"]:
+            out.append((name, False, None, champion, False, False))
+            continue
+        _, family, p, model = tuned(spark, data_dir, name, trials)
+        leaderboard = board(spark, p, name, family, model)
+        leaderboard.withColumn("run_id", F.lit(run_id)).withColumn("recorded_at", F.current_timestamp()).write.mode(
+            "append"
+        ).parquet(session.output_path(spark, "leaderboard_history", tag))
+        new_f1 = leaderboard.where("is_tuned").first()["f1"]
+        accepted = new_f1 is not None and new_f1 > (champion or 0.0)
+        if accepted:
+            path = save_with_preprocessor(p, model, f"published_{family}")
+            scoring.register_served(spark, data_dir, name, path, promoted=True)
+        out.append((name, True, new_f1, champion, accepted, accepted))
+    _expire_old_runs(spark, data_dir)
+    return spark.createDataFrame(
+        out, "profile_name string, validated boolean, new_f1 double, champion_f1 double, accepted boolean, "
+             "published boolean",
+    )
+
+
+def _expire_old_runs(spark: SparkSession, data_dir: str) -> None:
+    """Mark all but the newest ``KEEP_RUNS`` served models per profile as expired."""
+    from fleetlens.plans import scoring
+
+    reg = session.read_if_exists(spark, scoring._registry_path(spark, data_dir))
+    if reg is None:
+        return
+    w = Window.partitionBy("profile_name").orderBy(F.desc("created_at"), F.desc("model_path"))
+    marked = reg.withColumn("_r", F.row_number().over(w))
+    expired = marked.where(F.col("_r") > KEEP_RUNS).select("profile_name", "model_path", "created_at")
+    expired.write.mode("overwrite").parquet(
+        session.output_path(spark, "serving_expired", session.dataset_tag(data_dir))
+    )

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.plans import cleaning, drift, evaluation, features, history, io, profiling, rules, sensors
+from fleetlens.plans import cleaning, drift, evaluation, features, history, io, logs, profiling, rules, sensors, vin
 
 TABLES = ("fleet_records", "sensor_checks", "engine_telemetry", "score_requests", "prediction_log",
           "vin_decodes", "repair_costs", "model_runs")
@@ -24,6 +24,18 @@ ORACLES = {
     "latest_reading_per_unit": (sensors.latest_reading_per_unit, sensors.LATEST_READING_PER_UNIT_SQL),
     "latest_model_per_profile": (history.latest_model_per_profile, history.LATEST_MODEL_PER_PROFILE_SQL),
     "retain_latest_runs": (history.retain_latest_runs, history.RETAIN_LATEST_RUNS_SQL),
+    "dedupe_records": (cleaning.dedupe_records, cleaning.DEDUPE_RECORDS_SQL),
+    "drop_configured_features": (cleaning.drop_configured_features, cleaning.DROP_CONFIGURED_FEATURES_SQL),
+    "default_vehicle_attributes": (cleaning.default_vehicle_attributes, cleaning.DEFAULT_VEHICLE_ATTRIBUTES_SQL),
+    "ordinal_encode": (features.ordinal_encode, features.ORDINAL_ENCODE_SQL),
+    "prediction_rate_daily": (logs.prediction_rate_daily, logs.PREDICTION_RATE_DAILY_SQL),
+    "map_fuel_type": (vin.map_fuel_type, vin.MAP_FUEL_TYPE_SQL),
+    "map_transmission": (vin.map_transmission, vin.MAP_TRANSMISSION_SQL),
+    "map_body_class": (vin.map_body_class, vin.MAP_BODY_CLASS_SQL),
+    "metric_changes": (history.metric_changes, history.METRIC_CHANGES_SQL),
+    "register_model": (history.register_model, history.REGISTER_MODEL_SQL),
+    "trailing_window_log": (drift.trailing_window_log, drift.TRAILING_WINDOW_LOG_SQL),
+    "roc_auc_binary": (evaluation.roc_auc_binary, evaluation.ROC_AUC_BINARY_SQL),
 }
 
 
