@@ -45,7 +45,6 @@ def forest(params: dict, seed: int = SEED) -> RandomForestClassifier:
         featureSubsetStrategy=str(params.get("max_features", "sqrt")),
         seed=seed,
         maxMemoryInMB=1024,
-        cacheNodeIds=True,
     )
 
 

@@ -27,6 +27,9 @@ from fleetlens.plans import preparation as prep
 from fleetlens.plans.profiles import ENGINE, PROFILES, SENSORS, VEHICLE
 
 PARALLEL_FITS = 8
+# Training rows per partition of a search fit: small folds stay in one task,
+# so concurrent fits, not tiny tasks, keep the cores busy.
+ROWS_PER_FIT_PARTITION = 50_000
 TRIALS = 20
 FOLDS = 3
 FOREST_SPACES = {
@@ -153,10 +156,11 @@ def fold_sets(spark: SparkSession, data_dir: str, profile: str, seed: int = prep
     rows = session.cut_lineage(_folded_raw(spark, data_dir, profile))
     k = max(2, rows.select("label").distinct().count())
     rounds, sizes, dim = [], [], 0
-    parts = spark.sparkContext.defaultParallelism
     for fold in range(FOLDS):
         tr, te, dim = _fit_round(profile, rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold), seed)
-        tr = session.cut_lineage(tr.select("label", "feature_array", "features").repartition(parts))
+        tr = session.cut_lineage(tr.select("label", "feature_array", "features"))
+        tr = tr.repartition(max(1, math.ceil(tr.count() / ROWS_PER_FIT_PARTITION)))
+        tr = session.cut_lineage(tr)
         te = session.cut_lineage(te.select("label", "feature_array", "features"))
         rounds.append((tr, te))
         sizes.append(te.count())
