@@ -9,6 +9,7 @@ Spark driver, for example the min and max that fix histogram edges.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -218,23 +219,124 @@ def approx_quantiles(
     return _rows_from_structs(one, structs).where(F.col("n") > 0)
 
 
+NARROWING_BUCKETS = 1024
+COLLECT_AT_MOST = 10_000
+
+
+def order_statistics(df: DataFrame, features: Sequence[str], ranks: dict[str, list[int]]) -> dict:
+    """Exact k-th smallest values (0-based ranks) of numeric columns, without
+    holding a column's distinct values in one task.
+
+    Each target rank keeps an interval [lo, hi] known to contain it and the
+    number of values below lo. One scan counts the values of every interval
+    in 1,024 equal-width buckets (with each bucket's min and max), and the
+    interval shrinks to the bucket holding the rank. Once an interval holds
+    at most ``COLLECT_AT_MOST`` values (or a single distinct value), those
+    values are collected and the rank is read off. Every pass is one
+    aggregation whose output is targets x buckets rows; a column of n values
+    needs about log_1024(n / 10,000) passes.
+    """
+    spark = df.sparkSession
+    stats = {
+        r["feature"]: r
+        for r in long_values(df, features).groupBy("feature").agg(
+            F.min("value").alias("lo"), F.max("value").alias("hi"), F.count("value").alias("n")
+        ).collect()
+    }
+    # target -> [feature, rank, lo, hi, below, inside]
+    state = {}
+    for f in features:
+        if f not in stats:
+            continue
+        for k in sorted(set(ranks.get(f, []))):
+            state[(f, k)] = [float(stats[f]["lo"]), float(stats[f]["hi"]), 0, int(stats[f]["n"])]
+    found: dict[tuple, float] = {}
+    long = long_values(df, list({f for f, _ in state}))
+    for _ in range(200):
+        open_ = {t: s for t, s in state.items() if t not in found}
+        for t, (lo, hi, below, inside) in list(open_.items()):
+            if lo == hi:
+                found[t] = lo
+                del open_[t]
+        if not open_:
+            break
+        small = {t: s for t, s in open_.items() if s[3] <= COLLECT_AT_MOST}
+        wide = {t: s for t, s in open_.items() if s[3] > COLLECT_AT_MOST}
+        if small:
+            targets = spark.createDataFrame(
+                [(f, k, s[0], s[1]) for (f, k), s in small.items()],
+                "feature string, k int, lo double, hi double",
+            )
+            inside = long.join(F.broadcast(targets), "feature").where(
+                (F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))
+            ).groupBy("feature", "k").agg(F.sort_array(F.collect_list("value")).alias("vals"))
+            for r in inside.collect():
+                t = (r["feature"], r["k"])
+                found[t] = float(r["vals"][t[1] - small[t][2]])
+        if not wide:
+            continue
+        targets = spark.createDataFrame(
+            [(f, k, s[0], s[1]) for (f, k), s in wide.items()],
+            "feature string, k int, lo double, hi double",
+        )
+        width = (F.col("hi") - F.col("lo")) / NARROWING_BUCKETS
+        bucket = F.least(F.floor((F.col("value") - F.col("lo")) / width), F.lit(NARROWING_BUCKETS - 1))
+        counts = (
+            long.join(F.broadcast(targets), "feature")
+            .where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
+            .groupBy("feature", "k", bucket.cast("int").alias("b"))
+            .agg(F.count(F.lit(1)).alias("c"), F.min("value").alias("mn"), F.max("value").alias("mx"))
+            .collect()
+        )
+        per_target: dict[tuple, list] = {}
+        for r in counts:
+            per_target.setdefault((r["feature"], r["k"]), []).append(r)
+        for t, rows in per_target.items():
+            lo, hi, below, _ = state[t]
+            run = below
+            for r in sorted(rows, key=lambda x: x["b"]):
+                if run + r["c"] > t[1]:
+                    state[t] = [float(r["mn"]), float(r["mx"]), run, int(r["c"])]
+                    break
+                run += r["c"]
+    missing = [t for t in state if t not in found]
+    if missing:
+        raise RuntimeError(f"order statistics did not converge for {missing[:3]}")
+    return found
+
+
 def exact_quantiles(
     df: DataFrame, features: Sequence[str], probs: Sequence[float] = (0.25, 0.5, 0.75)
 ) -> dict[str, list[float] | None]:
-    """Linearly interpolated quantiles (positions q(n-1)) per feature, as fitted values.
-
-    Uses Spark's exact ``percentile``; for very large continuous columns use
-    :func:`approx_quantiles` instead.
-    """
-    aggs = [
-        F.percentile(clean_double(f), F.array(*[F.lit(p) for p in probs])).alias(f"p{i}")
-        for i, f in enumerate(features)
-    ]
-    row = df.agg(*aggs).first()
-    return {
-        f: (None if row[f"p{i}"] is None else [float(x) for x in row[f"p{i}"]])
-        for i, f in enumerate(features)
+    """Linearly interpolated quantiles (positions q(n-1), 0-based) per feature,
+    as fitted values; null and NaN are ignored. Exact, from
+    :func:`order_statistics`, so no column is held in one task."""
+    counts = {
+        r["feature"]: r["n"]
+        for r in long_values(df, features).groupBy("feature").agg(F.count("value").alias("n")).collect()
     }
+    ranks = {}
+    for f, n in counts.items():
+        ks = []
+        for p in probs:
+            pos = p * (n - 1)
+            ks += [math.floor(pos), math.ceil(pos)]
+        ranks[f] = ks
+    stats = order_statistics(df, list(counts), ranks)
+    out: dict[str, list[float] | None] = {}
+    for f in features:
+        n = counts.get(f)
+        if not n:
+            out[f] = None
+            continue
+        values = []
+        for p in probs:
+            pos = p * (n - 1)
+            lo_k, hi_k = math.floor(pos), math.ceil(pos)
+            a, b = stats[(f, lo_k)], stats[(f, hi_k)]
+            values.append(a + (b - a) * (pos - lo_k))
+        out[f] = values
+    return out
 
 
 def snapshot(

@@ -174,3 +174,17 @@ def test_window_parsing_rejects_fractions():
 
 def test_largest_remainder_quotas():
     assert fe.largest_remainder_quotas({0: 501, 1: 1529}, 406) == {0: 100, 1: 306}
+
+
+def test_exact_quantiles_match_numpy_when_narrowing(spark, monkeypatch):
+    import numpy as np
+
+    rng = np.random.default_rng(7)
+    values = list(rng.normal(size=3000)) + [0.5] * 700 + list(rng.integers(0, 5, size=500).astype(float))
+    rows = [(float(v),) for v in values] + [(None,), (float("nan"),)]
+    df = spark.createDataFrame(rows, "x double").repartition(4)
+    monkeypatch.setattr(prof, "COLLECT_AT_MOST", 50)
+    monkeypatch.setattr(prof, "NARROWING_BUCKETS", 8)
+    got = prof.exact_quantiles(df, ["x"], (0.0, 0.25, 0.5, 0.75, 0.9, 1.0))["x"]
+    want = np.quantile(np.array(values), [0.0, 0.25, 0.5, 0.75, 0.9, 1.0])
+    assert np.allclose(got, want, rtol=0, atol=1e-12)
