@@ -54,10 +54,24 @@ def spearman(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(rows, "feature_a string, feature_b string, rho double")
 
 
+def distinct_above(df: DataFrame, features: Sequence[str], limit: int) -> dict[str, bool]:
+    """Whether each column has more than ``limit`` distinct values.
+
+    One pass of HyperLogLog sketches settles the clearly high-cardinality
+    columns; only columns whose estimate is near the limit get an exact
+    distinct count, and those have few values, so no exact distinct count
+    of a high-cardinality column is ever taken.
+    """
+    approx = df.agg(*[F.approx_count_distinct(F.col(f), 0.01).alias(f) for f in features]).first()
+    unsure = [f for f in features if approx[f] < 2 * limit]
+    exact = df.agg(*[F.countDistinct(F.col(f)).alias(f) for f in unsure]).first() if unsure else {}
+    return {f: (exact[f] > limit if f in unsure else True) for f in features}
+
+
 def mutual_information(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
     """feature, mi, mi_corrected, rank (1 = most informative, ties by name)."""
-    distinct = df.agg(*[F.countDistinct(F.col(f)).alias(f) for f in features]).first()
-    wide = [f for f in features if distinct[f] > MAX_VALUES_AS_CELLS]
+    above = distinct_above(df, features, MAX_VALUES_AS_CELLS)
+    wide = [f for f in features if above[f]]
     edges = {f: equal_width_edges(lo, hi) for f, (lo, hi) in value_ranges(df, wide).items()}
 
     def cell(f: str):
