@@ -159,3 +159,35 @@ def _class_balance_sql() -> str:
 NUMERIC_SUMMARY_SQL = _numeric_summary_sql()
 CATEGORY_COUNTS_SQL = _category_counts_sql()
 CLASS_BALANCE_SQL = _class_balance_sql()
+
+
+def _feature_histogram_sql() -> str:
+    values = "\nUNION ALL\n".join(
+        f"SELECT '{p.name}' AS profile_name, '{f}' AS feature, CAST(\"{f}\" AS DOUBLE) AS v FROM {p.table}"
+        for p in PROFILES.values()
+        for f in p.numeric
+    )
+    inner = " + ".join(f"CAST(v >= {i} * ((hi - lo) / 10) + lo AS INTEGER)" for i in range(1, 10))
+    return f"""
+WITH vals AS ({values}),
+clean AS (SELECT * FROM vals WHERE v IS NOT NULL AND NOT isnan(v)),
+r AS (SELECT profile_name, feature, min(v) AS mn, max(v) AS mx FROM clean GROUP BY ALL),
+e AS (SELECT profile_name, feature,
+             CASE WHEN mn = mx THEN mn - 0.5 ELSE mn END AS lo,
+             CASE WHEN mn = mx THEN mx + 0.5 ELSE mx END AS hi FROM r),
+cells AS (
+  SELECT profile_name, feature, CAST(b.bin AS INTEGER) AS bin,
+         b.bin * ((hi - lo) / 10) + lo AS blo,
+         CASE WHEN b.bin = 9 THEN hi ELSE (b.bin + 1) * ((hi - lo) / 10) + lo END AS bhi
+  FROM e JOIN range(10) AS b(bin) ON TRUE
+),
+counted AS (
+  SELECT profile_name, feature, {inner} AS bin, count(*) AS n
+  FROM clean JOIN e USING (profile_name, feature) GROUP BY ALL
+)
+SELECT c.profile_name, c.feature, c.bin, c.blo AS lo, c.bhi AS hi, coalesce(n.n, 0) AS count
+FROM cells c LEFT JOIN counted n USING (profile_name, feature, bin)
+"""
+
+
+FEATURE_HISTOGRAM_SQL = _feature_histogram_sql()

@@ -141,3 +141,48 @@ def fleet_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("cost_high").alias("cost_high_total"),
         )
     )
+
+
+def _feature_impacts_sql() -> str:
+    def strip(c: str) -> str:
+        return f"regexp_replace(coalesce({c}, ''), '^\\s+|\\s+$', '', 'g')"
+
+    def weight(t: str, weights: dict) -> str:
+        cases = " ".join(f"WHEN '{k}' THEN CAST({v} AS DOUBLE)" for k, v in weights.items())
+        return f"CASE {t} {cases} ELSE CAST(0 AS DOUBLE) END"
+
+    def clip(x: str, lo, hi) -> str:
+        inner = f"least(CAST({hi} AS DOUBLE), {x})"
+        return inner if lo is None else f"greatest(CAST({lo} AS DOUBLE), {inner})"
+
+    d = "CAST({} AS DOUBLE)".format
+    return f"""
+WITH r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY record_no) AS rn FROM fleet_records) WHERE rn = 1),
+t AS (
+  SELECT record_no,
+         {strip('Brake_Condition')} AS brake, {strip('Tire_Condition')} AS tire, {strip('Battery_Status')} AS battery,
+         coalesce(CAST(Odometer_Reading AS DOUBLE), 0) AS odo, coalesce(Vehicle_Age, 0) AS age,
+         coalesce(Reported_Issues, 0) AS issues, coalesce(Accident_History, 0) AS acc,
+         CASE WHEN Fuel_Efficiency IS NULL OR isnan(Fuel_Efficiency) THEN 0 ELSE Fuel_Efficiency END AS mpg
+  FROM r
+),
+items AS (
+  SELECT record_no, 0 AS pos, 'Brake Condition' AS feature, brake AS display, {weight('brake', rules.BRAKE_WEIGHTS)} AS c FROM t
+  UNION ALL SELECT record_no, 1, 'Tire Condition', tire, {weight('tire', rules.TIRE_WEIGHTS)} FROM t
+  UNION ALL SELECT record_no, 2, 'Battery Status', battery, {weight('battery', rules.BATTERY_WEIGHTS)} FROM t
+  UNION ALL SELECT record_no, 3, 'Odometer Reading', format('{{:,}}', CAST(trunc(odo) AS BIGINT)) || ' km',
+         {clip('(odo - 100000) / 200000', -0.2, 0.32)} FROM t
+  UNION ALL SELECT record_no, 4, 'Vehicle Age', CAST(age AS VARCHAR) || ' yrs', {clip(d('age - 6') + ' * ' + d(0.035), -0.1, 0.26)} FROM t
+  UNION ALL SELECT record_no, 5, 'Reported Issues', CAST(issues AS VARCHAR), {clip(d('issues') + ' * ' + d(0.08), None, 0.28)} FROM t
+  UNION ALL SELECT record_no, 6, 'Accident History', CAST(acc AS VARCHAR), {clip(d('acc') + ' * ' + d(0.07), None, 0.18)} FROM t
+  UNION ALL SELECT record_no, 7, 'Fuel Efficiency', printf('%.1f', mpg) || ' km/l',
+         {clip('(' + d(14) + ' - mpg) * ' + d(0.02), -0.12, 0.14)} FROM t WHERE mpg > 0
+)
+SELECT record_no, CAST(row_number() OVER (PARTITION BY record_no ORDER BY abs(c) DESC, pos) AS INTEGER) AS rank,
+       feature, display, c AS contribution
+FROM items
+"""
+
+
+# Reference SQL (DuckDB) over the raw tables, registered as views under their names.
+FEATURE_IMPACTS_SQL = _feature_impacts_sql()

@@ -16,6 +16,7 @@ TABLES = ("fleet_records", "sensor_checks", "engine_telemetry", "score_requests"
 
 ORACLES = {
     "numeric_summary": (profiling.numeric_summary, profiling.NUMERIC_SUMMARY_SQL),
+    "feature_histogram": (profiling.feature_histogram, profiling.FEATURE_HISTOGRAM_SQL),
     "category_counts": (profiling.category_counts, profiling.CATEGORY_COUNTS_SQL),
     "class_balance": (profiling.class_balance, profiling.CLASS_BALANCE_SQL),
     "decode_predictions": (evaluation.decode_predictions, evaluation.DECODE_PREDICTIONS_SQL),
@@ -36,6 +37,7 @@ ORACLES = {
     "register_model": (history.register_model, history.REGISTER_MODEL_SQL),
     "trailing_window_log": (drift.trailing_window_log, drift.TRAILING_WINDOW_LOG_SQL),
     "roc_auc_binary": (evaluation.roc_auc_binary, evaluation.ROC_AUC_BINARY_SQL),
+    "feature_impacts": (rules.feature_impacts, rules.FEATURE_IMPACTS_SQL),
 }
 
 
