@@ -251,3 +251,57 @@ SELECT * FROM prediction_log
 WHERE profile_name = 'engine_data'
   AND ts >= TIMESTAMPTZ '2025-03-24 00:00:00+00' AND ts <= TIMESTAMPTZ '2025-03-31 00:00:00+00'
 """
+
+
+def _psi_numeric_sql(cut: str = DEFAULT_CUT) -> str:
+    values = "\nUNION ALL\n".join(
+        f"SELECT '{f}' AS feature, CAST({f} AS DOUBLE) AS v, read_at < TIMESTAMPTZ '{cut} 00:00:00+00' AS base FROM r"
+        for f in ENGINE.numeric
+    )
+    inner = " + ".join(f"CAST(v >= {i} * ((hi - lo) / 10) + lo AS INTEGER)" for i in range(1, 10))
+    share = "greatest({n} / CASE WHEN {t} = 0 THEN 1 ELSE {t} END, 0.0001)"
+    p, q = share.format(n="b", t="bt"), share.format(n="l", t="lt")
+    return f"""
+WITH r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY reading_id) AS rn FROM engine_telemetry) WHERE rn = 1),
+vals AS ({values}),
+clean AS (SELECT * FROM vals WHERE v IS NOT NULL AND NOT isnan(v)),
+mm AS (SELECT feature, min(v) AS mn, max(v) AS mx FROM clean WHERE base GROUP BY feature),
+e AS (SELECT feature, CASE WHEN mn = mx THEN mn - 0.5 ELSE mn END AS lo,
+             CASE WHEN mn = mx THEN mx + 0.5 ELSE mx END AS hi FROM mm),
+binned AS (SELECT feature, base, CASE WHEN v < lo OR v > hi THEN -1 ELSE {inner} END AS bin
+           FROM clean JOIN e USING (feature)),
+bc AS (SELECT feature, bin, count(*) FILTER (WHERE base) AS b, count(*) FILTER (WHERE NOT base) AS l
+       FROM binned GROUP BY ALL),
+cells AS (SELECT feature, CAST(g.bin AS INTEGER) AS bin FROM e JOIN range(10) AS g(bin) ON TRUE),
+j AS (SELECT c.feature, c.bin, coalesce(bc.b, 0) AS b, coalesce(bc.l, 0) AS l
+      FROM cells c LEFT JOIN bc USING (feature, bin)),
+tot AS (SELECT feature, sum(b) AS bt, sum(l) AS lt FROM j GROUP BY feature),
+live AS (SELECT feature, sum(l) AS n_live, coalesce(sum(l) FILTER (WHERE bin = -1), 0) AS n_outside
+         FROM bc GROUP BY feature)
+SELECT j.feature, sum(({q} - {p}) * ln({q} / {p})) AS psi, any_value(n_live) AS n_live,
+       any_value(n_outside) AS n_outside
+FROM j JOIN tot USING (feature) JOIN live USING (feature)
+GROUP BY j.feature
+"""
+
+
+def _psi_categorical_sql(cut: str = DEFAULT_CUT) -> str:
+    share = "greatest({n} / CASE WHEN {t} = 0 THEN 1 ELSE {t} END, 0.0001)"
+    p, q = share.format(n="b", t="bt"), share.format(n="l", t="lt")
+    t = f"TIMESTAMPTZ '{cut} 00:00:00+00'"
+    return f"""
+WITH base AS (SELECT coalesce(maintenance_type, 'nan') AS cell, count(*) AS b
+              FROM sensor_checks WHERE checked_at < {t} GROUP BY 1),
+live AS (SELECT maintenance_type AS cell, count(*) AS l
+         FROM sensor_checks WHERE checked_at >= {t} AND maintenance_type IS NOT NULL GROUP BY 1),
+j AS (SELECT base.cell, b, coalesce(live.l, 0) AS l FROM base LEFT JOIN live USING (cell)),
+tot AS (SELECT sum(b) AS bt, sum(l) AS lt FROM j),
+n AS (SELECT sum(l) AS n_live FROM live)
+SELECT 'maintenance_type' AS feature, sum(({q} - {p}) * ln({q} / {p})) AS psi,
+       any_value(n_live) AS n_live, any_value(n_live) - any_value(lt) AS n_unseen
+FROM j, tot, n
+"""
+
+
+PSI_NUMERIC_SQL = _psi_numeric_sql()
+PSI_CATEGORICAL_SQL = _psi_categorical_sql()

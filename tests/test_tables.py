@@ -38,6 +38,8 @@ ORACLES = {
     "trailing_window_log": (drift.trailing_window_log, drift.TRAILING_WINDOW_LOG_SQL),
     "roc_auc_binary": (evaluation.roc_auc_binary, evaluation.ROC_AUC_BINARY_SQL),
     "feature_impacts": (rules.feature_impacts, rules.FEATURE_IMPACTS_SQL),
+    "psi_numeric": (drift.psi_numeric, drift.PSI_NUMERIC_SQL),
+    "psi_categorical": (drift.psi_categorical, drift.PSI_CATEGORICAL_SQL),
 }
 
 
