@@ -305,3 +305,72 @@ FROM j, tot, n
 
 PSI_NUMERIC_SQL = _psi_numeric_sql()
 PSI_CATEGORICAL_SQL = _psi_categorical_sql()
+
+
+def _drift_report_sql(window_days: int = 7, as_of: str = DEFAULT_AS_OF) -> str:
+    numeric = "\nUNION ALL\n".join(
+        f"SELECT '{p.name}' AS profile_name, '{f}' AS feature, CAST(\"{f}\" AS DOUBLE) AS v FROM {p.table}"
+        for p in PROFILES.values() for f in p.numeric
+    )
+    categorical = "\nUNION ALL\n".join(
+        f"SELECT '{p.name}' AS profile_name, '{f}' AS feature, coalesce(CAST(\"{f}\" AS VARCHAR), 'nan') AS cell "
+        f"FROM {p.table}"
+        for p in PROFILES.values() for f in p.categorical
+    )
+    keys = ", ".join(
+        f"('{p.name}', '{f}', '{p.log_key(f)}', '{'numeric' if f in p.numeric else 'categorical'}')"
+        for p in PROFILES.values() for f in p.numeric + p.categorical
+    )
+    inner = " + ".join(f"CAST(x >= {i} * ((hi - lo) / 10) + lo AS INTEGER)" for i in range(1, 10))
+    share = "greatest({n} / CASE WHEN {t} = 0 THEN 1 ELSE {t} END, 0.0001)"
+    p, q = share.format(n="b", t="bt"), share.format(n="l", t="lt")
+    end = f"TIMESTAMPTZ '{as_of} 00:00:00+00'"
+    return f"""
+WITH nv AS (SELECT * FROM ({numeric}) WHERE v IS NOT NULL AND NOT isnan(v)),
+mm AS (SELECT profile_name, feature, min(v) AS mn, max(v) AS mx FROM nv GROUP BY ALL),
+e AS (SELECT profile_name, feature, CASE WHEN mn = mx THEN mn - 0.5 ELSE mn END AS lo,
+             CASE WHEN mn = mx THEN mx + 0.5 ELSE mx END AS hi FROM mm),
+nb AS (SELECT profile_name, feature, CAST({inner.replace('x >=', 'v >=')} AS VARCHAR) AS cell, count(*) AS b
+       FROM nv JOIN e USING (profile_name, feature) GROUP BY ALL),
+ncells AS (SELECT e.profile_name, e.feature, CAST(g.bin AS VARCHAR) AS cell, coalesce(nb.b, 0) AS b
+           FROM e JOIN range(10) AS g(bin) ON TRUE
+           LEFT JOIN nb ON nb.profile_name = e.profile_name AND nb.feature = e.feature AND nb.cell = CAST(g.bin AS VARCHAR)),
+ccells AS (SELECT profile_name, feature, cell, count(*) AS b FROM ({categorical}) GROUP BY ALL),
+base AS (SELECT * FROM ncells UNION ALL SELECT * FROM ccells),
+keys AS (SELECT * FROM (VALUES {keys}) AS k(profile_name, feature, key, kind)),
+entries AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY log_id) AS rn FROM prediction_log
+            WHERE ts >= {end} - INTERVAL {window_days} DAY AND ts <= {end}) WHERE rn = 1),
+kv AS (SELECT profile_name, unnest(map_keys(input)) AS key, unnest(map_values(input)) AS value FROM entries),
+lv AS (SELECT kv.profile_name, k.feature, k.kind, kv.value, TRY_CAST(kv.value AS DOUBLE) AS x
+       FROM kv JOIN keys k ON k.profile_name = kv.profile_name AND k.key = kv.key
+       WHERE kv.value IS NOT NULL AND kv.value <> ''),
+lc AS (
+  SELECT lv.profile_name, lv.feature,
+         CASE WHEN lv.kind = 'categorical' THEN lv.value
+              WHEN x < lo OR x > hi THEN '-1'
+              ELSE CAST({inner} AS VARCHAR) END AS cell,
+         count(*) AS l
+  FROM lv LEFT JOIN e USING (profile_name, feature)
+  WHERE lv.kind = 'categorical' OR (x IS NOT NULL AND NOT isnan(x) AND NOT isinf(x))
+  GROUP BY ALL
+),
+groups AS (SELECT profile_name, feature, sum(l) AS n_live FROM lc GROUP BY ALL),
+j AS (SELECT base.profile_name, base.feature, base.cell, base.b, coalesce(lc.l, 0) AS l
+      FROM base JOIN groups USING (profile_name, feature)
+      LEFT JOIN lc USING (profile_name, feature, cell)),
+tot AS (SELECT profile_name, feature, sum(b) AS bt, sum(l) AS lt FROM j GROUP BY ALL),
+psi AS (SELECT j.profile_name, j.feature, sum(({q} - {p}) * ln({q} / {p})) AS psi, any_value(lt) AS inside
+        FROM j JOIN tot USING (profile_name, feature) GROUP BY ALL),
+npred AS (SELECT profile_name, count(*) AS n_predictions FROM entries GROUP BY ALL),
+rep AS (
+  SELECT psi.profile_name, psi.feature, k.kind AS type, round(psi.psi, 4) AS psi,
+         CASE WHEN psi.psi < 0.1 THEN 'stable' WHEN psi.psi < 0.25 THEN 'warning' ELSE 'drifted' END AS verdict,
+         g.n_live, g.n_live - psi.inside AS n_outside, n.n_predictions
+  FROM psi JOIN groups g USING (profile_name, feature) JOIN npred n USING (profile_name)
+  JOIN keys k USING (profile_name, feature)
+)
+SELECT *, CAST(row_number() OVER (PARTITION BY profile_name ORDER BY psi DESC, feature) AS INTEGER) AS rank FROM rep
+"""
+
+
+DRIFT_REPORT_SQL = _drift_report_sql()

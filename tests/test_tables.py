@@ -40,6 +40,7 @@ ORACLES = {
     "feature_impacts": (rules.feature_impacts, rules.FEATURE_IMPACTS_SQL),
     "psi_numeric": (drift.psi_numeric, drift.PSI_NUMERIC_SQL),
     "psi_categorical": (drift.psi_categorical, drift.PSI_CATEGORICAL_SQL),
+    "drift_report": (drift.drift_report, drift.DRIFT_REPORT_SQL),
 }
 
 
