@@ -99,11 +99,15 @@ def kernel_svm(
         features = "rff"
     svc = LinearSVC(featuresCol=features, regParam=1.0 / (c * n), maxIter=100)
     if n_classes > 2:
-        svm = OneVsRest(classifier=svc, featuresCol=features, rawPredictionCol="svm_raw", predictionCol="svm_pred",
-                        parallelism=4)
+        # A fitted one-vs-rest model names its margins column rawPrediction,
+        # so the calibration reads that column and writes its own raw output
+        # elsewhere.
+        svm = OneVsRest(classifier=svc, featuresCol=features, predictionCol="svm_pred", parallelism=4)
+        calibrate = LogisticRegression(featuresCol="rawPrediction", rawPredictionCol="calibrated_raw", maxIter=100)
     else:
         svm = svc.setRawPredictionCol("svm_raw").setPredictionCol("svm_pred")
-    stages += [svm, LogisticRegression(featuresCol="svm_raw", maxIter=100)]
+        calibrate = LogisticRegression(featuresCol="svm_raw", maxIter=100)
+    stages += [svm, calibrate]
     return Pipeline(stages=stages)
 
 

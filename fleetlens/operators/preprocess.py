@@ -4,8 +4,8 @@
 scaling and emits one feature vector per row; ``RandomFourierFeatures``
 approximates an RBF kernel. Both are ordinary ``Estimator``/``Transformer``
 classes with default params persistence, so a preprocessor and a classifier
-save and load together as one ``PipelineModel``. Their transforms are
-column expressions (no Python runs per row).
+save and load together as one ``PipelineModel``. The vectorizer is column
+expressions; the kernel map is one numpy matrix product per Arrow batch.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.functions import array_to_vector
@@ -134,14 +135,20 @@ class RandomFourierFeatures(Transformer, DefaultParamsReadable, DefaultParamsWri
         return RandomFourierFeatures(weights=[list(map(float, r)) for r in w], offsets=list(map(float, b)))
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        x = F.col(self.getOrDefault("inputCol"))
-        w = self.getOrDefault("weights")
-        b = self.getOrDefault("offsets")
+        w = np.asarray(self.getOrDefault("weights"), dtype=float)
+        b = np.asarray(self.getOrDefault("offsets"), dtype=float)
         scale = math.sqrt(2.0 / max(1, len(b)))
-        comps = []
-        for row, off in zip(w, b):
-            dot = F.lit(off)
-            for j, wj in enumerate(row):
-                dot = dot + F.lit(wj) * x[j]
-            comps.append(F.cos(dot) * F.lit(scale))
-        return df.withColumn(self.getOrDefault("outputCol"), array_to_vector(F.array(*comps)))
+
+        # One matrix product per Arrow batch; as a single column expression
+        # the map would be hundreds of cosines that the optimizer inlines into
+        # every later stage.
+        @F.pandas_udf("array<double>")
+        def feature_map(x: pd.Series) -> pd.Series:
+            if len(x) == 0:
+                return pd.Series([], dtype=object)
+            m = np.vstack(x.to_numpy())
+            z = np.cos(m @ w.T + b) * scale
+            return pd.Series(list(z))
+
+        mapped = feature_map(F.col(self.getOrDefault("inputCol")))
+        return df.withColumn(self.getOrDefault("outputCol"), array_to_vector(mapped))

@@ -188,3 +188,21 @@ def test_exact_quantiles_match_numpy_when_narrowing(spark, monkeypatch):
     got = prof.exact_quantiles(df, ["x"], (0.0, 0.25, 0.5, 0.75, 0.9, 1.0))["x"]
     want = np.quantile(np.array(values), [0.0, 0.25, 0.5, 0.75, 0.9, 1.0])
     assert np.allclose(got, want, rtol=0, atol=1e-12)
+
+
+def test_kernel_svm_multiclass_gives_calibrated_class_scores(spark):
+    import random
+
+    from pyspark.ml.functions import array_to_vector
+
+    from fleetlens.operators import models as md
+
+    rnd = random.Random(0)
+    rows = [(float(i % 3), [i % 3 + rnd.random(), rnd.random(), 2 * (i % 3) + rnd.random()]) for i in range(240)]
+    df = spark.createDataFrame(rows, "label double, feature_array array<double>").withColumn(
+        "features", array_to_vector("feature_array")
+    )
+    model = md.fit(md.kernel_svm(df, 3, n_classes=3), df)
+    out = md.with_scores(model.transform(df), 3).collect()
+    assert all(abs(sum(r["class_scores"]) - 1) < 1e-9 for r in out)
+    assert sum(r["prediction"] == r["label"] for r in out) / len(out) > 0.9
