@@ -168,8 +168,14 @@ def fold_sets(spark: SparkSession, data_dir: str, profile: str, seed: int = prep
 
 
 def _round_f1(make, fs: FoldSets, fold: int) -> float:
+    """F1 of one round. A setting that cannot be fitted on a round's training
+    folds (for example a one-vs-rest SVM when a rare class has no training
+    row in that round) scores 0 for the round rather than stopping the search."""
     tr, te = fs.rounds[fold]
-    model = md.fit(make(tr, fs.dim), tr)
+    try:
+        model = md.fit(make(tr, fs.dim), tr)
+    except Exception:
+        return 0.0
     scored = md.with_scores(model.transform(te), fs.n_classes).withColumn("y", F.col("label").cast("int"))
     return float(mt.classification_metrics(scored, "y", "prediction").first()["f1"])
 
