@@ -196,13 +196,16 @@ def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_benchmark_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+def _holds_item(seeds: Items, min_score: float):
+    @F.pandas_udf("boolean")
+    def leaked(texts: pd.Series) -> pd.Series:
+        return pd.Series([bool(find_items(text, seeds, min_score)) for text in texts], dtype=bool)
+
+    return leaked
+
+
 def keep_unseen(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5) -> DataFrame:
     """docs without the documents that hold a benchmark passage."""
     for seeds in benchmark_seeds(docs, benchmark):
-
-        @F.pandas_udf("boolean")
-        def leaked(texts: pd.Series, seeds: Items = seeds) -> pd.Series:
-            return pd.Series([bool(find_items(text, seeds, min_score)) for text in texts], dtype=bool)
-
-        docs = docs.where(~leaked("text"))
+        docs = docs.where(~_holds_item(seeds, min_score)("text"))
     return docs

@@ -37,13 +37,16 @@ from fleetlens.sources.tables import read_table
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 SEED = 42
-#: Tells the rows of a table apart, but for exact repeats.
-ROW_HASH = F.xxhash64("doc_id", "text")
 HASHES_AT_ONCE = 200_000
 #: Classes under one key that are compared pair by pair; more are linked through their neighbours.
 PAIRED_CLASSES = 32
 
 
+def row_hash() -> Column:
+    """Tells the rows of a table apart, but for exact repeats."""
+    return F.xxhash64("doc_id", "text")
+
+
 def fingerprint(text: str | None, shingle_words: int = 3) -> int:
     """The 64-bit fingerprint of a text, as a signed integer; 0 for a text without words."""
     words = (text or "").encode().translate(LOWER).split()
@@ -66,7 +69,7 @@ def add_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         prints = [fingerprint(text, shingle_words) for text in batch["text"]]
         return pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "row_hash": batch["row_hash"], "fingerprint": prints})
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text", ROW_HASH.alias("row_hash"))
+    rows = docs.select(F.col("doc_id").cast("long"), "text", row_hash().alias("row_hash"))
     return rows.mapInPandas(over_batches(run), "doc_id long, row_hash long, fingerprint long")
 
 
@@ -163,7 +166,7 @@ def keep_first(docs: DataFrame) -> DataFrame:
     chosen = found.groupBy("component").agg(first.alias("chosen_hash"))
     copies = found.groupBy("row_hash").agg(F.count("*").alias("n"))
     chosen = session.cut_lineage(chosen.join(copies, F.col("chosen_hash") == F.col("row_hash")).select("chosen_hash", "n"))
-    same = ROW_HASH == F.col("chosen_hash")
+    same = row_hash() == F.col("chosen_hash")
     once = docs.join(chosen.where("n = 1"), same, "left_semi")
     repeated = docs.join(chosen.where("n > 1"), same, "left_semi")
     return once.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
