@@ -44,12 +44,14 @@ def _branches(messages: DataFrame, keep: int) -> DataFrame:
     steps = []
     while True:
         steps.append(step)
-        if step.where("above is not null").isEmpty():
+        below = step.where("above is not null")
+        if below.isEmpty():
             break
         further = step.select(F.col("message_id").alias("above"), F.col("above").alias("next"), F.col("score").alias("more"))
-        step = session.cut_lineage(step.join(further, "above", "left").select(
-            "tree_id", "message_id", F.col("next").alias("above"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score")
-        ))
+        moved = below.join(further, "above").select(
+            "tree_id", "message_id", F.col("next").alias("above"), (F.col("score") + F.col("more")).alias("score")
+        )
+        step = session.cut_lineage(step.where("above is null").unionByName(moved))
     rank = F.row_number().over(Window.partitionBy("tree_id").orderBy(F.desc("score"), "message_id"))
     chosen = steps[-1].join(leaves, "message_id").withColumn("rank", rank).where(F.col("rank") <= keep)
     path = chosen.select("tree_id", F.col("message_id").alias("leaf"), F.col("message_id").alias("node"), F.lit(0).alias("distance"))
