@@ -32,8 +32,11 @@ def number_or_zero(c: Column | str) -> Column:
     return F.coalesce(nan_to_null(col.cast("double")), F.lit(0.0))
 
 
+DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def parse_number(c: Column | str) -> Column:
-    """Text to a finite double, else null (blank, junk, NaN, infinity)."""
+    """Text of a decimal number to a finite double, else null (blank, junk, type suffixes, hexadecimal, too large)."""
     col = F.col(c) if isinstance(c, str) else c
-    d = col.try_cast("double")
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    d = F.when(col.rlike(DECIMAL_NUMBER), col.try_cast("double"))
+    return F.when(F.abs(d) != F.lit(float("inf")), d)

@@ -42,16 +42,20 @@ def psi_table(
     live: DataFrame,
     by: Sequence[str],
     bucket: Sequence[str] = (),
+    keep_unseen_groups: bool = False,
 ) -> DataFrame:
     """PSI per ``bucket + by`` group from cell counts.
 
     base: ``by + [cell, base_count]``, one row per baseline cell (zeros kept).
     live: ``bucket + by + [cell, live_count]``; cells unknown to the baseline
     count as outside. Returns ``bucket + by + [psi, n_live, n_outside]`` for
-    every group with at least one live value.
+    every group with at least one live value; with ``keep_unseen_groups`` (only
+    without ``bucket``) also the baseline groups without any.
     """
     by, bucket = list(by), list(bucket)
     groups = live.groupBy(*bucket, *by).agg(F.sum("live_count").alias("n_live"))
+    if keep_unseen_groups:
+        groups = base.select(*by).distinct().join(groups, by, "left").withColumn("n_live", F.coalesce("n_live", F.lit(0)))
     frame = groups.select(*bucket, *by).join(base, by)
     cells = frame.join(
         live.select(*bucket, *by, "cell", "live_count"), bucket + by + ["cell"], "left"

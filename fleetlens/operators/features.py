@@ -28,7 +28,8 @@ def row_hash(id_col: str, seed: int) -> Column:
 
 
 def class_rank(df: DataFrame, id_col: str, class_col: str, seed: int) -> DataFrame:
-    """Add ``_rank`` (1-based) of each row within its class, in hash order."""
+    """Add ``_rank`` (1-based) of each row within its class, in hash order.
+    Rows without a class are a class of their own."""
     h = row_hash(id_col, seed)
     keyed = df.withColumn("_h", h).withColumn("_b", F.substring("_h", 1, HASH_PREFIX))
     counts = keyed.groupBy(class_col, "_b").agg(F.count(F.lit(1)).alias("_n"))
@@ -36,9 +37,11 @@ def class_rank(df: DataFrame, id_col: str, class_col: str, seed: int) -> DataFra
     offsets = counts.select(class_col, "_b", F.coalesce(F.sum("_n").over(w_off), F.lit(0)).alias("_off"))
     w_in = Window.partitionBy(class_col, "_b").orderBy("_h", id_col)
     ranked = keyed.withColumn("_r", F.row_number().over(w_in))
-    return ranked.join(offsets, [class_col, "_b"]).withColumn(
+    offsets = offsets.select(F.col(class_col).alias("_class"), F.col("_b").alias("_bucket"), "_off")
+    same = ranked[class_col].eqNullSafe(F.col("_class")) & (F.col("_b") == F.col("_bucket"))
+    return ranked.join(offsets, same).withColumn(
         "_rank", F.col("_off") + F.col("_r")
-    ).drop("_h", "_b", "_r", "_off")
+    ).drop("_h", "_b", "_r", "_off", "_class", "_bucket")
 
 
 def largest_remainder_quotas(counts: dict, total: int) -> dict:

@@ -2,22 +2,23 @@
 fixed-formula feature impacts with their explanations.
 
 Everything here is a per-row projection (no shuffle) plus one broadcast
-join to the repair catalogue, whose size is checked before it is used.
+join to the few catalogue entries that the rules can pick.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.catalogue import built_in_catalogue
 from fleetlens.functions.text import fixed1, strip_ws, thousands
 
-MAX_CATALOGUE_TRIGGERS = 10_000
-
 FLAG_ORDER = ("brake_worn", "tire_worn", "battery_weak", "high_mileage_trans", "engine_age")
+# Every trigger that a rule can pick.
+RULE_TRIGGERS = (
+    "multiple_flags", "brake_worn_severe", "battery_weak_severe", *FLAG_ORDER, "high_mileage_routine", "default",
+)
 
 
 def _text(c: str) -> Column:
@@ -52,27 +53,22 @@ def service_flags(
 
 @dataclass
 class Catalogue:
-    """A resolved repair catalogue: one winning entry per trigger."""
+    """The entries of a repair catalogue that the rules can pick, one for each trigger."""
 
     entries: DataFrame  # trigger, service, cost_low, cost_high, hours_low, hours_high, notes
     triggers: list[str]
-    first_trigger: str
+    first_trigger: str | None
 
 
-def resolve_catalogue(spark: SparkSession, user: DataFrame | None) -> Catalogue:
-    """The user catalogue if it has rows (the largest entry_no wins per
-    trigger), else the built-in one. Triggers match exactly."""
-    source = user
-    if source is None or source.limit(1).count() == 0:
-        source = built_in_catalogue(spark)
+def resolve_catalogue(source: DataFrame) -> Catalogue:
+    """The largest entry_no wins per trigger; triggers match exactly. An empty catalogue gives no advice."""
+    first = source.where(F.col("trigger").isNotNull()).agg(F.min_by("trigger", "entry_no")).first()[0]
     fields = ["service", "cost_low", "cost_high", "hours_low", "hours_high", "notes"]
-    winners = source.groupBy("trigger").agg(
+    usable = source.where(F.col("trigger").isin(*RULE_TRIGGERS, *([first] if first else [])))
+    winners = usable.groupBy("trigger").agg(
         F.max_by(F.struct(*fields), F.col("entry_no")).alias("w")
     ).select("trigger", *[F.col(f"w.{f}").alias(f) for f in fields])
-    triggers = [r["trigger"] for r in winners.select("trigger").limit(MAX_CATALOGUE_TRIGGERS + 1).collect()]
-    if len(triggers) > MAX_CATALOGUE_TRIGGERS:
-        raise ValueError(f"repair catalogue has more than {MAX_CATALOGUE_TRIGGERS} triggers")
-    first = source.orderBy("entry_no").select("trigger").first()["trigger"]
+    triggers = [r["trigger"] for r in winners.select("trigger").collect()]
     return Catalogue(entries=winners, triggers=triggers, first_trigger=first)
 
 
@@ -96,14 +92,14 @@ def recommend(flags: Column, issues: Column, score: Column, cat: Catalogue) -> C
         F.when(F.coalesce(score.cast("double"), F.lit(0.0)) >= 0.5, F.lit("high_mileage_routine")),
         F.lit("default"),
     )
-    known = F.array(*[F.lit(t) for t in cat.triggers])
+    known = F.array(*[F.lit(t) for t in cat.triggers]).cast("array<string>")
     usable = F.filter(candidates, lambda t: t.isNotNull() & F.array_contains(known, t))
-    return F.coalesce(F.element_at(usable, 1), F.lit(cat.first_trigger))
+    return F.coalesce(F.element_at(usable, 1), F.lit(cat.first_trigger).cast("string"))
 
 
 def attach_costs(df: DataFrame, cat: Catalogue, trigger: str = "trigger") -> DataFrame:
-    """Join the winning catalogue entry of each row's trigger (broadcast; the
-    catalogue size was checked in :func:`resolve_catalogue`)."""
+    """Join the winning catalogue entry of each row's trigger (broadcast; there
+    are no more entries than rules and one)."""
     return df.join(F.broadcast(cat.entries.withColumnRenamed("trigger", trigger)), trigger, "left")
 
 

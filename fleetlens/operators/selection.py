@@ -46,11 +46,12 @@ def spearman(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         df.select(*[F.col(c).cast("double").alias(c) for c in cols])
     )
     m = Correlation.corr(vec, "_v", "spearman").first()[0].toArray()
+    spread = df.agg(*[(F.min(F.col(c).cast("double")) < F.max(F.col(c).cast("double"))).alias(c) for c in cols]).first()
     rows = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
             v = float(m[i, j])
-            rows.append((a, b, None if v != v else v))
+            rows.append((a, b, v if v == v and spread[a] and spread[b] else None))
     return spark.createDataFrame(rows, "feature_a string, feature_b string, rho double")
 
 

@@ -32,7 +32,7 @@ def psi_numeric(spark: SparkSession, data_dir: str, cut: str = DEFAULT_CUT) -> D
     edges = prof.histogram_edges(baseline, ENGINE.numeric)
     base = dr.histogram_cells(prof.histogram(baseline, ENGINE.numeric, edges))
     live_cells = dr.binned_counts(live, ENGINE.numeric, edges)
-    return dr.psi_table(base, live_cells, by=["feature"]).select(
+    return dr.psi_table(base, live_cells, by=["feature"], keep_unseen_groups=True).select(
         "feature", "psi", "n_live", "n_outside"
     )
 
@@ -51,7 +51,7 @@ def psi_categorical(spark: SparkSession, data_dir: str, cut: str = DEFAULT_CUT)
         .agg(F.count(F.lit(1)).alias("live_count"))
         .withColumn("feature", F.lit("maintenance_type"))
     )
-    return dr.psi_table(base, live, by=["feature"]).select(
+    return dr.psi_table(base, live, by=["feature"], keep_unseen_groups=True).select(
         "feature", "psi", "n_live", F.col("n_outside").alias("n_unseen")
     )
 

@@ -23,7 +23,7 @@ def _distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalogue(spark: SparkSession, data_dir: str) -> rules.Catalogue:
-    return rules.resolve_catalogue(spark, read_table(spark, data_dir, "repair_costs"))
+    return rules.resolve_catalogue(read_table(spark, data_dir, "repair_costs"))
 
 
 def with_advice(df: DataFrame, cat: rules.Catalogue, score: str = "Need_Maintenance") -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 # Texts read as missing values in any column.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "null", "None", "NaN", "nan")
+# Stands for a quoted empty field while reading, which is a text, unlike an empty field without quotes.
+EMPTY_TEXT = "\u0001empty\u0001"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 _COMMON = {
@@ -57,14 +59,14 @@ def read_csv_typed(
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", "_corrupt")
         .option("nullValue", "")
+        .option("emptyValue", EMPTY_TEXT)
         .schema(text_schema)
         .csv(path)
     )
     tokens = list(null_tokens)
-    cleaned = raw.select(
-        *[F.when(~F.col(f"`{f.name}`").isin(tokens), F.col(f"`{f.name}`")).alias(f.name) for f in schema.fields],
-        "_corrupt",
-    )
+    texts = {f.name: F.col(f"`{f.name}`") for f in schema.fields}
+    texts = {name: F.when(c == EMPTY_TEXT, F.lit("")).otherwise(c) for name, c in texts.items()}
+    cleaned = raw.select(*[F.when(~c.isin(tokens), c).alias(name) for name, c in texts.items()], "_corrupt")
     typed_cols, bad = [], F.col("_corrupt").isNotNull()
     for f in schema.fields:
         c = F.col(f"`{f.name}`")

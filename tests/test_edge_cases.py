@@ -7,9 +7,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.functions.catalogue import built_in_catalogue
-from fleetlens.functions.bands import BANDS
+from fleetlens.functions.bands import BANDS, CAR_BANDS
 from fleetlens.functions.times import parse_window
+from fleetlens.functions.values import parse_number
 from fleetlens.operators import drift as dr
 from fleetlens.operators import features as fe
 from fleetlens.operators import metrics as mt
@@ -17,6 +17,9 @@ from fleetlens.operators import profiling as prof
 from fleetlens.operators import rules
 from fleetlens.operators import sensors as sn
 from fleetlens.operators import vin as vn
+from fleetlens.operators.selection import spearman
+from fleetlens.sources.csv import read_csv_typed, write_csv
+from fleetlens.sources.documents import body_map
 
 
 def test_constant_column_histogram(spark):
@@ -109,6 +112,13 @@ def test_auc_matches_pair_count(spark):
     assert math.isclose(mt.auc(df, "y", "s").first()["auc"], wins / (len(pos) * len(neg)))
 
 
+def _catalogue(spark, *triggers: str):
+    """A made-up catalogue with one entry for each trigger, in this order."""
+    rows = [(i, t, f"service {i}", 10.0 * i, 20.0 * i, 1.0, 2.0, None) for i, t in enumerate(triggers, 1)]
+    return spark.createDataFrame(rows, "entry_no bigint, trigger string, service string, cost_low double, "
+                                       "cost_high double, hours_low double, hours_high double, notes string")
+
+
 def _advice(spark, row: dict, score: float):
     cols = ["Brake_Condition", "Tire_Condition", "Battery_Status", "Odometer_Reading", "Vehicle_Age",
             "Reported_Issues", "Accident_History", "Fuel_Efficiency"]
@@ -118,7 +128,7 @@ def _advice(spark, row: dict, score: float):
         "Brake_Condition string, Tire_Condition string, Battery_Status string, Odometer_Reading double, "
         "Vehicle_Age bigint, Reported_Issues bigint, Accident_History bigint, Fuel_Efficiency double, score double",
     )
-    cat = rules.resolve_catalogue(spark, built_in_catalogue(spark))
+    cat = rules.resolve_catalogue(_catalogue(spark, *rules.RULE_TRIGGERS))
     flags = rules.service_flags()
     return df.select(
         rules.recommend(flags, F.col("Reported_Issues"), F.col("score"), cat).alias("t"),
@@ -206,3 +216,52 @@ def test_kernel_svm_multiclass_gives_calibrated_class_scores(spark):
     out = md.with_scores(model.transform(df), 3).collect()
     assert all(abs(sum(r["class_scores"]) - 1) < 1e-9 for r in out)
     assert sum(r["prediction"] == r["label"] for r in out) / len(out) > 0.9
+
+
+def test_catalogue_without_rule_triggers_advises_its_first_entry(spark):
+    cat = rules.resolve_catalogue(_catalogue(spark, "z_special", "a_special"))
+    assert (cat.first_trigger, cat.triggers) == ("z_special", ["z_special"])
+    assert rules.resolve_catalogue(_catalogue(spark, "x").limit(0)).first_trigger is None
+
+
+def test_sensor_sentences_and_summary(spark):
+    df = spark.createDataFrame([(60.0, 7.0, 37.0), (90.0, None, 33.0)], "engine_temperature double, brake_pad_thickness double, tire_pressure double")
+    readings = sn.readings_array(CAR_BANDS)
+    cold, fine = df.select(readings.alias("r"), sn.interpretation(readings, F.lit(0)).alias("i")).collect()
+    assert cold["r"][0]["sentence"] == "Engine Temperature 60 (°C): below the band of 80 to 105 °C"
+    assert cold["i"]["headline"] == "2 out of band: Engine Temperature, Tire Pressure"
+    assert fine["i"]["case"] == "nominal" and "Tire Pressure 33" in fine["i"]["summary"]
+
+
+def test_psi_of_a_group_without_live_values(spark):
+    base = spark.createDataFrame([("x", "a", 6), ("x", "b", 4)], "feature string, cell string, base_count long")
+    live = spark.createDataFrame([], "feature string, cell string, live_count long")
+    row = dr.psi_table(base, live, by=["feature"], keep_unseen_groups=True).first()
+    assert (row["n_live"], row["n_outside"]) == (0, 0) and row["psi"] > 0.25
+    assert dr.psi_table(base, live, by=["feature"]).count() == 0
+
+
+def test_numbers_and_documents_must_be_whole(spark):
+    df = spark.createDataFrame([("90",), (" -1.5e2 ",), ("90d",), ("0x1p3",), ("NaN",), ("",)], "v string")
+    assert [r[0] for r in df.select(parse_number("v")).collect()] == [90.0, -150.0, None, None, None, None]
+    docs = spark.createDataFrame([('{"a": 1}',), ('{"a": 1} junk',), ("[1]",), (None,)], "body string")
+    assert [r[0] for r in docs.select(body_map(F.col("body"))).collect()] == [{"a": "1"}, None, None, None]
+
+
+def test_ranks_keep_rows_without_a_class(spark):
+    df = spark.createDataFrame([(i, None if i % 5 == 0 else i % 2) for i in range(50)], "id long, y long")
+    ranks = fe.class_rank(df, "id", "y", 1).groupBy("y").agg(F.sort_array(F.collect_list("_rank")).alias("r")).collect()
+    assert all(r["r"] == list(range(1, len(r["r"]) + 1)) for r in ranks) and sum(len(r["r"]) for r in ranks) == 50
+
+
+def test_spearman_of_a_constant_column_is_null(spark):
+    df = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0), (3.0, 5.0)], "a double, b double")
+    assert {(r[0], r[1]): r[2] for r in spearman(df, ["a", "b"]).collect()} == {
+        ("a", "a"): 1.0, ("a", "b"): None, ("b", "a"): None, ("b", "b"): None}
+
+
+def test_csv_keeps_empty_texts_apart_from_nulls(spark, tmp_path):
+    df = spark.createDataFrame([(1, ""), (2, None), (3, "x,\"y")], "id long, t string")
+    write_csv(df, str(tmp_path / "out"))
+    rows, rejects = read_csv_typed(spark, str(tmp_path / "out"), df.schema, null_tokens=())
+    assert sorted(map(tuple, rows.collect())) == [(1, ""), (2, None), (3, 'x,"y')] and rejects.count() == 0
