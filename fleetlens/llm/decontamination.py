@@ -1,7 +1,7 @@
 """Benchmark passages in training documents, also edited ones.
 
 Rare word n-grams of the test items are the seeds. How rare an n-gram is, is
-counted over all documents; each stretch of an item gives its rarest n-gram, so
+counted over all documents, and judged against the other n-grams of its item, so
 an item that many documents hold keeps its seeds. A document that shares a seed
 with an item is aligned with it around that place by the Smith-Waterman
 algorithm over words, which allows for changed, added and missing words. The
@@ -27,8 +27,8 @@ from fleetlens.sources.tables import read_table
 
 WORD = re.compile(r"\w+")
 SEED_WORDS = 4
-#: Each run of so many n-grams of an item gives one seed.
-STRETCH = 4
+#: An n-gram is rare if it is in no more documents than this, or than twice the median of its item's n-grams.
+RARE_DOCUMENTS = 10
 MATCH, MISMATCH, GAP = 2, -1, -1
 GROUP_CHARS = 20_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -107,11 +107,10 @@ def count_documents(docs: DataFrame, items: Items) -> np.ndarray:
 
 
 def rare_seeds(items: Items, counts: np.ndarray) -> Items:
-    """`items` with the rarest n-gram of each stretch only."""
-    order = np.lexsort((items.offsets, counts, items.offsets // STRETCH, items.owners))
-    stretch = items.owners[order] * (int(items.offsets.max(initial=0)) + 1) + items.offsets[order] // STRETCH
-    first = np.sort(order[np.unique(stretch, return_index=True)[1]])
-    return Items(items.vocabulary, items.item_ids, items.words, items.codes[first], items.owners[first], items.offsets[first])
+    """`items` with its rare n-grams only. Each item keeps at least half of its n-grams."""
+    usual = pd.Series(counts).groupby(items.owners).transform("median").to_numpy(float)
+    rare = counts <= np.maximum(RARE_DOCUMENTS, 2 * usual)
+    return Items(items.vocabulary, items.item_ids, items.words, items.codes[rare], items.owners[rare], items.offsets[rare])
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
