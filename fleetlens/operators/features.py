@@ -11,6 +11,7 @@ whole class in one task.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 
@@ -100,28 +101,34 @@ def ordinal_code(c: Column, levels: Sequence[str]) -> Column:
     return (F.coalesce(F.array_position(F.array(*[F.lit(v) for v in levels]), c), F.lit(0)) - 1).cast("int")
 
 
-MAX_VOCABULARY = 100_000
+def vocabularies(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
+    """Sorted (code-point order) distinct non-null values of each text column, in one pass.
 
+    These are fitted values of an encoder or a classifier's class names, which
+    live with the model. To number the values of a column of any size, use
+    ``ranking.value_places``.
+    """
+    out = {c: [] for c in cols}
+    if cols:
+        items = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols])
+        for r in df.select(F.inline(items)).where(F.col("value").isNotNull()).distinct().toLocalIterator():
+            out[r["column"]].append(r["value"])
+    return {c: sorted(values, key=lambda s: s.encode("utf-8")) for c, values in out.items()}
 
-def vocabulary(df: DataFrame, col: str) -> list[str]:
-    """Sorted (code-point order) distinct non-null values of a text column.
 
-    A vocabulary is a fitted value kept on the Spark driver; more than
-    ``MAX_VOCABULARY`` values is an error rather than a silent blow-up.
-    """
-    rows = (
-        df.where(F.col(col).isNotNull()).select(F.col(col).cast("string").alias("v")).distinct()
-        .limit(MAX_VOCABULARY + 1).collect()
-    )
-    if len(rows) > MAX_VOCABULARY:
-        raise ValueError(f"{col} has more than {MAX_VOCABULARY} distinct values")
-    return sorted((r["v"] for r in rows), key=lambda s: s.encode("utf-8"))
+def text_array(values: Sequence[str]) -> Column:
+    """A constant array of texts that stays one literal in the plan, however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
+def class_code(c: Column, classes: Sequence[str]) -> Column:
+    """0-based position of a text among the classes; -1 for others, null for null."""
+    return F.array_position(text_array(classes), c.cast("string")) - 1
 
 
 def one_hot(c: Column, vocab: Sequence[str]) -> Column:
     """Array of 0/1 doubles, one per vocabulary entry; all zeros for null or unknown."""
-    return F.array(*[F.when(c == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)) for v in vocab]) if vocab \
-        else F.array().cast("array<double>")
+    return F.transform(text_array(vocab), lambda v: F.when(c == v, F.lit(1.0)).otherwise(F.lit(0.0)))
 
 
 def robust_stats(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float, float]]:

@@ -52,7 +52,7 @@ class FeatureVectorizer(Estimator, _VectorizerParams, DefaultParamsReadable, Def
     def _fit(self, df: DataFrame) -> "FeatureVectorizerModel":
         nominal = self.getOrDefault("nominalCols")
         scaled = self.getOrDefault("scaledCols")
-        vocabs = [fe.vocabulary(df, c) for c in nominal]
+        vocabs = list(fe.vocabularies(df, nominal).values())
         stats = fe.robust_stats(df, scaled) if scaled else {}
         model = FeatureVectorizerModel(
             ordinalCols=self.getOrDefault("ordinalCols"),

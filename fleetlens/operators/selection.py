@@ -16,8 +16,9 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.operators.features import vocabulary
+from fleetlens import session
 from fleetlens.operators.profiling import equal_width_edges, value_ranges
+from fleetlens.operators.ranking import replace_by_place
 
 MAX_VALUES_AS_CELLS = 20
 
@@ -25,28 +26,22 @@ MAX_VALUES_AS_CELLS = 20
 def sorted_codes(df: DataFrame, text_cols: Sequence[str]) -> DataFrame:
     """Replace each text column by the 0-based position of its value among the
     column's sorted distinct values."""
-    out = df
-    for c in text_cols:
-        vocab = vocabulary(df, c)
-        out = out.withColumn(
-            c, (F.array_position(F.array(*[F.lit(v) for v in vocab]), F.col(c).cast("string")) - 1).cast("double")
-        )
-    return out
+    return replace_by_place(df, text_cols, "position")
 
 
 def spearman(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """feature_a, feature_b, rho for every ordered pair (self pairs included).
 
-    Ranks come from MLlib's Spearman correlation, which sorts each column
-    across the cluster and gives ties their average rank; rho is null when
-    either column is constant.
+    Each value is replaced by the average rank of its rows, found over the
+    distinct values, so ties of any size share one rank; rho is the Pearson
+    correlation of the ranks. Text columns rank by code point. rho is null when
+    either column is constant or has nulls.
     """
     spark = df.sparkSession
-    vec = VectorAssembler(inputCols=list(cols), outputCol="_v", handleInvalid="keep").transform(
-        df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    )
-    m = Correlation.corr(vec, "_v", "spearman").first()[0].toArray()
-    spread = df.agg(*[(F.min(F.col(c).cast("double")) < F.max(F.col(c).cast("double"))).alias(c) for c in cols]).first()
+    ranked = session.cut_lineage(replace_by_place(df.select(*cols), cols, "rank"))
+    vec = VectorAssembler(inputCols=list(cols), outputCol="_v", handleInvalid="keep").transform(ranked)
+    m = Correlation.corr(vec, "_v").first()[0].toArray()
+    spread = ranked.agg(*[(F.min(c) < F.max(c)).alias(c) for c in cols]).first()
     rows = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):

@@ -2,12 +2,13 @@
 
 Each smaller class grows to the majority count with points
 ``x + u (y - x)``, ``y`` one of the ``k`` nearest same-class neighbours of
-``x``. Exact neighbour search is quadratic, so each class is cut into
-blocks of at most about ``block_rows`` rows along a seeded random
-projection (nearby points tend to share a block) and neighbours are
-searched inside a block with numpy in ``applyInPandas``. A class that fits
-in one block gets exact neighbours; in a larger class a neighbour is near
-but may not be the nearest. No group is larger than a block.
+``x``. Exact neighbour search is quadratic, so a class of more than
+``block_rows`` rows is cut into ranges along a seeded random projection
+(nearby points tend to share a range), and a range of more rows, for example
+one with many equal points, into random blocks of about ``block_rows`` rows.
+Neighbours are searched inside a block with numpy in ``applyInPandas``. A
+class that fits in one block gets exact neighbours; in a larger class a
+neighbour is near but may not be the nearest.
 
 Which row is a base and which neighbour and gap it gets are drawn from
 hashes of the seed and the synthetic row number, so the output does not
@@ -25,9 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.features import class_rank
-from fleetlens.operators.ranking import range_bucket
 
 DEFAULT_BLOCK_ROWS = 2048
+MAX_RANGES = 256
 
 
 def _uniform(seed: int, *parts) -> F.Column:
@@ -58,6 +59,30 @@ def neighbours_in_block(features: Sequence[str], k: int):
     return find
 
 
+def search_blocks(
+    rows: DataFrame, label_col: str, features: Sequence[str], counts: dict, seed: int, block_rows: int
+) -> DataFrame:
+    """Add ``_range`` and ``_part``, which with the class name a row's search block."""
+    direction = np.random.default_rng(seed).normal(size=len(features))
+    projected = rows.withColumn("_proj", sum((F.col(f) * float(w) for f, w in zip(features, direction)), F.lit(0.0)))
+    large = [c for c, n in counts.items() if n > block_rows]
+    bounds = {}
+    if large:
+        cuts = min(MAX_RANGES, math.ceil(max(counts[c] for c in large) / block_rows))
+        shares = [i / cuts for i in range(1, cuts)]
+        found = projected.where(F.col(label_col).isin(large)).groupBy(label_col).agg(F.percentile_approx("_proj", shares, 10000))
+        bounds = {r[0]: sorted(set(r[1])) for r in found.collect()}
+    place = F.lit(0)
+    for c, cuts in bounds.items():
+        upto = F.size(F.filter(F.lit(cuts), lambda b: b <= F.col("_proj")))
+        place = F.when(F.col(label_col) == F.lit(c), upto).otherwise(place)
+    ranged = projected.withColumn("_range", place).drop("_proj")
+    sizes = ranged.groupBy(label_col, "_range").agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("_parts"))
+    return ranged.join(sizes, [label_col, "_range"]).withColumn(
+        "_part", F.pmod(F.xxhash64(F.lit(seed), F.col("_row")), F.col("_parts"))
+    ).drop("_parts")
+
+
 def smote(
     df: DataFrame,
     id_col: str,
@@ -84,14 +109,9 @@ def smote(
     minority = base.where(F.col(label_col).isin(list(need)))
     # index rows 0..n_c-1 within their class in seeded hash order
     ranked = class_rank(minority, id_col, label_col, seed).withColumn("_row", F.col("_rank") - 1).drop("_rank")
-    rng = np.random.default_rng(seed)
-    direction = rng.normal(size=len(feats))
-    proj = sum((F.col(f) * float(w) for f, w in zip(feats, direction)), F.lit(0.0))
-    blocks = max(1, math.ceil(max(counts[c] for c in need) / block_rows))
-    projected = ranked.withColumn("_proj", proj)
-    blocked = range_bucket(projected, "_proj", ranges=blocks).withColumnRenamed("_range", "_block")
+    blocked = search_blocks(ranked, label_col, feats, {c: counts[c] for c in need}, seed, block_rows)
     schema = "_row long, _neighbours array<array<double>>"
-    nbrs = blocked.groupBy(label_col, "_block").applyInPandas(
+    nbrs = blocked.groupBy(label_col, "_range", "_part").applyInPandas(
         _with_label(neighbours_in_block(feats, k), label_col), f"{label_col} {_type(base, label_col)}, {schema}"
     )
     rows = blocked.join(nbrs, [label_col, "_row"])

@@ -11,6 +11,7 @@ from fleetlens import session
 from fleetlens.operators import features as fe
 from fleetlens.operators import selection as sel
 from fleetlens.operators.preprocess import FeatureVectorizer, FeatureVectorizerModel
+from fleetlens.operators.ranking import value_places
 from fleetlens.operators.smote import smote
 from fleetlens.plans import preparation as prep
 from fleetlens.plans.cleaning import prepared_vehicles
@@ -43,8 +44,8 @@ def stratified_folds(spark: SparkSession, data_dir: str, seed: int = prep.SEED,
 
 def cap_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicle numeric features clipped to their interquartile fences."""
-    rows = prepared_vehicles(spark, data_dir)
     cols = list(VEHICLE_SCORING_NUMERIC)
+    rows = session.cut_lineage(prepared_vehicles(spark, data_dir).select("record_no", *cols))
     fences = fe.iqr_fences(rows, cols)
     return rows.select(
         "record_no",
@@ -55,11 +56,12 @@ def cap_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintenance type as codes 0..k-1 in sorted order; the class list is saved."""
     checks = read_table(spark, data_dir, SENSORS.table)
-    classes = fe.vocabulary(checks, "maintenance_type")
     path = session.fresh_path(spark, "label_classes", SENSORS.name)
-    spark.createDataFrame([(i, c) for i, c in enumerate(classes)], "code int, class string").write.parquet(path)
-    code = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("maintenance_type")) - 1
-    return checks.select("check_id", "maintenance_type", F.when(F.col("maintenance_type").isNotNull(), code).cast("int").alias("code"))
+    classes = value_places(checks, ["maintenance_type"])["maintenance_type"]
+    classes.select(F.col("position").cast("int").alias("code"), F.col("text").alias("class")).write.parquet(path)
+    return checks.join(spark.read.parquet(path), F.col("maintenance_type") == F.col("class"), "left").select(
+        "check_id", "maintenance_type", "code"
+    )
 
 
 def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,12 +78,12 @@ def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicators over each nominal feature's sorted vocabulary, none dropped."""
     t = read_table(spark, data_dir, VEHICLE.table)
-    vocabs = {c: fe.vocabulary(t, c) for c in VEHICLE_NOMINAL}
+    vocabs = fe.vocabularies(t, VEHICLE_NOMINAL)
     items = F.array(
         *[
             F.struct(
                 F.lit(c).alias("feature"),
-                F.array(*[F.lit(v) for v in vocabs[c]]).cast("array<string>").alias("vocabulary"),
+                fe.text_array(vocabs[c]).alias("vocabulary"),
                 fe.one_hot(F.col(c), vocabs[c]).alias("one_hot"),
             )
             for c in VEHICLE_NOMINAL
@@ -113,7 +115,7 @@ def fit_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The fitted preprocessor is saved, then reloaded to produce the vectors.
     """
-    rows = prepared_vehicles(spark, data_dir)
+    rows = session.cut_lineage(prepared_vehicles(spark, data_dir))
     model = _vehicle_vectorizer().fit(rows)
     path = session.fresh_path(spark, "preprocessors", VEHICLE.name)
     model.write().save(path)
@@ -150,20 +152,15 @@ def feature_store_roundtrip(spark: SparkSession, data_dir: str, seed: int = prep
     return spark.read.parquet(f"{root}/sets").select("record_no", "split", "label", "features")
 
 
-def _screened(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = prepared_vehicles(spark, data_dir).select(*prep.VEHICLE_SCREENED)
-    return sel.sorted_codes(rows, prep.VEHICLE_TEXT)
-
-
 def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spearman correlation of every pair of prepared vehicle columns."""
-    return sel.spearman(_screened(spark, data_dir), prep.VEHICLE_SCREENED)
+    rows = session.cut_lineage(prepared_vehicles(spark, data_dir).select(*prep.VEHICLE_SCREENED))
+    return sel.spearman(rows, prep.VEHICLE_SCREENED)
 
 
 def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrected mutual information of each vehicle feature with the target."""
-    feats = [c for c in prep.VEHICLE_SCREENED if c != "Need_Maintenance"]
-    return sel.mutual_information(_screened(spark, data_dir), feats, "Need_Maintenance")
+    return prep.screen_features(session.cut_lineage(prepared_vehicles(spark, data_dir).select(*prep.VEHICLE_SCREENED)))
 
 
 def drop_uninformative(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,7 +106,7 @@ def split_rows(spark: SparkSession, data_dir: str, p: Profile, seed: int = SEED,
 def screen_features(train: DataFrame) -> DataFrame:
     """Corrected mutual information of the 12 vehicle features on the given rows."""
     feats = [c for c in VEHICLE_SCREENED if c != "Need_Maintenance"]
-    coded = sel.sorted_codes(train.select(*VEHICLE_SCREENED), VEHICLE_TEXT)
+    coded = session.cut_lineage(sel.sorted_codes(train.select(*VEHICLE_SCREENED), VEHICLE_TEXT))
     return sel.mutual_information(coded, feats, "Need_Maintenance")
 
 
@@ -144,8 +144,8 @@ def prepare(
     classes = None
     label = F.col(rec.label)
     if rec.encode_label:
-        classes = fe.vocabulary(train, rec.label)
-        label = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col(rec.label).cast("string")) - 1
+        classes = fe.vocabularies(train, [rec.label])[rec.label]
+        label = fe.class_code(F.col(rec.label), classes)
     train = train.withColumn("label", label.cast("double"))
     test = test.withColumn("label", label.cast("double"))
 

@@ -110,8 +110,7 @@ def _folded_raw(spark: SparkSession, data_dir: str, profile: str) -> DataFrame:
     rec = prep.RECIPES[profile]
     train = split.where(F.col("split") == "train").withColumn("fold", fe.fold_of(F.col("_train_rank"), FOLDS))
     if rec.encode_label:
-        classes = fe.vocabulary(train, rec.label)
-        label = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col(rec.label).cast("string")) - 1
+        label = fe.class_code(F.col(rec.label), fe.vocabularies(train, [rec.label])[rec.label])
     else:
         label = F.col(rec.label)
     return train.withColumn("label", label.cast("double"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from fleetlens.operators import profiling as prof
 from fleetlens.operators import rules
 from fleetlens.operators import sensors as sn
 from fleetlens.operators import vin as vn
-from fleetlens.operators.selection import spearman
+from fleetlens.operators.selection import sorted_codes, spearman
+from fleetlens.operators.smote import search_blocks, smote
 from fleetlens.sources.csv import read_csv_typed, write_csv
 from fleetlens.sources.documents import body_map
 
@@ -187,8 +190,6 @@ def test_largest_remainder_quotas():
 
 
 def test_exact_quantiles_match_numpy_when_narrowing(spark, monkeypatch):
-    import numpy as np
-
     rng = np.random.default_rng(7)
     values = list(rng.normal(size=3000)) + [0.5] * 700 + list(rng.integers(0, 5, size=500).astype(float))
     rows = [(float(v),) for v in values] + [(None,), (float("nan"),)]
@@ -265,3 +266,46 @@ def test_csv_keeps_empty_texts_apart_from_nulls(spark, tmp_path):
     write_csv(df, str(tmp_path / "out"))
     rows, rejects = read_csv_typed(spark, str(tmp_path / "out"), df.schema, null_tokens=())
     assert sorted(map(tuple, rows.collect())) == [(1, ""), (2, None), (3, 'x,"y')] and rejects.count() == 0
+
+
+def test_codes_of_a_column_with_many_values(spark):
+    df = spark.range(120_000).select(F.col("id"), F.format_string("v%06d", F.lit(119_999) - F.col("id")).alias("t"))
+    coded = sorted_codes(df, ["t"])
+    assert coded.where(F.col("t") == 119_999 - F.col("id")).count() == 120_000
+
+
+def test_spearman_matches_average_ranks(spark):
+    rng = np.random.default_rng(1)
+    x, y = rng.integers(0, 5, 300), rng.integers(0, 40, 300)
+    t = [("b", "a", "é", "Z")[(i + j) % 4] for i, j in zip(x, y)]
+    df = spark.createDataFrame([(int(i), float(i + j), k) for i, j, k in zip(x, y, t)], "a long, b double, c string")
+    texts = pd.Series(t).map({"Z": 0, "a": 1, "b": 2, "é": 3})
+    want = pd.DataFrame({"a": x, "b": x + y, "c": texts}).rank().corr()
+    for r in spearman(df, ["a", "b", "c"]).collect():
+        assert math.isclose(r["rho"], want.loc[r["feature_a"], r["feature_b"]], abs_tol=1e-9)
+
+
+def test_search_blocks_stay_small_when_points_are_equal(spark):
+    df = spark.range(40_000).select(
+        F.col("id").alias("_row"), F.when(F.col("id") < 200, "small").otherwise("large").alias("y"),
+        F.when(F.col("id") % 2 == 0, 1.0).otherwise(F.rand(3)).alias("x"),
+    )
+    blocks = search_blocks(df, "y", ["x"], {"small": 200, "large": 39_800}, 1, 2048).groupBy("y", "_range", "_part").count().collect()
+    assert [b["count"] for b in blocks if b["y"] == "small"] == [200]
+    assert sum(b["count"] for b in blocks) == 40_000 and max(b["count"] for b in blocks) < 2500
+
+
+def test_synthetic_rows_lie_between_neighbours(spark):
+    rows = [(i, 0, float(i), 0.0) for i in range(60)] + [(100 + i, 1, float(i * i), 5.0) for i in range(12)]
+    grown = smote(spark.createDataFrame(rows, "id long, y int, a double, b double"), "id", "y", ["a", "b"], k=1)
+    made = [r["a"] for r in grown.where("synthetic").collect()]
+    points = [float(i * i) for i in range(12)]
+    near = [(p, min((q for q in points if q != p), key=lambda q: abs(q - p))) for p in points]
+    assert len(made) == 48 and all(any(min(p) <= a <= max(p) for p in near) for a in made)
+
+
+def test_one_hot_of_unknown_and_missing_values(spark):
+    df = spark.createDataFrame([('a"b',), ("c",), ("x",), (None,)], "v string")
+    vocab = fe.vocabularies(df.where("v != 'x'"), ["v"])["v"]
+    assert vocab == ['a"b', "c"]
+    assert [r[0] for r in df.select(fe.one_hot(F.col("v"), vocab)).collect()] == [[1.0, 0.0], [0.0, 1.0], [0.0, 0.0], [0.0, 0.0]]
