@@ -1,5 +1,5 @@
-"""Classifiers on MLlib: baseline settings, the kernel SVM stand-in,
-cross-validated F1 and seeded random search.
+"""Classifiers on MLlib: baseline settings, the kernel SVM stand-in and the
+settings of a seeded random search.
 
 Every model is an MLlib ``Pipeline`` whose first stage may be the fitted
 preprocessor, so preprocessing and classifier save and load together.
@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import math
 import random
-from collections.abc import Callable
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import (
@@ -22,10 +21,9 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.operators.metrics import classification_metrics
 from fleetlens.operators.preprocess import RandomFourierFeatures
 
 SEED = 42
@@ -111,9 +109,19 @@ def kernel_svm(
     return Pipeline(stages=stages)
 
 
+def class_probabilities(pred: DataFrame) -> Column:
+    """Array of class probabilities. One-vs-rest trees give only a margin m per
+    class, whose probability 1 / (1 + exp(-2 m)) is scaled to a sum of 1."""
+    if "probability" in pred.columns:
+        return vector_to_array("probability")
+    each = F.transform(vector_to_array("rawPrediction"), lambda m: 1 / (1 + F.exp(-2 * m)))
+    total = F.aggregate(each, F.lit(0.0), lambda a, b: a + b)
+    return F.transform(each, lambda p: p / total)
+
+
 def with_scores(pred: DataFrame, n_classes: int = 2) -> DataFrame:
     """Add ``score`` (P(class 1)) or ``class_scores`` (all classes) and ``prediction``."""
-    probs = vector_to_array("probability")
+    probs = class_probabilities(pred)
     if n_classes <= 2:
         return pred.withColumn("score", F.element_at(probs, 2)).withColumn(
             "prediction", (F.col("score") >= 0.5).cast("int")
@@ -127,29 +135,6 @@ def fit(estimator: Estimator, train: DataFrame) -> PipelineModel:
     return Pipeline(stages=[estimator]).fit(train) if not isinstance(estimator, Pipeline) else estimator.fit(train)
 
 
-def cv_f1(
-    make: Callable[[DataFrame], Estimator],
-    rows: DataFrame,
-    fold_col: str = "fold",
-    k: int = 3,
-    n_classes: int = 2,
-    prepare_fold: Callable[[DataFrame], DataFrame] | None = None,
-) -> list[tuple[int, int, float]]:
-    """(fold, rows, F1) per fold: train on the other folds, score the held-out
-    one. ``prepare_fold`` (e.g. oversampling) is applied to training folds only."""
-    out = []
-    for fold in range(k):
-        tr = rows.where(F.col(fold_col) != fold)
-        if prepare_fold is not None:
-            tr = prepare_fold(tr)
-        te = rows.where(F.col(fold_col) == fold)
-        model = fit(make(tr), tr)
-        scored = with_scores(model.transform(te), n_classes)
-        m = classification_metrics(scored.withColumn("y", F.col("label").cast("int")), "y", "prediction").first()
-        out.append((fold, te.count(), float(m["f1"])))
-    return out
-
-
 def sample_forest_params(space: dict, rng: random.Random) -> dict:
     return {
         "n_estimators": rng.randint(*space["n_estimators"]),

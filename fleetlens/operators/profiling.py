@@ -12,7 +12,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.values import clean_double
@@ -20,6 +21,14 @@ from fleetlens.functions.values import clean_double
 N_BINS = 10
 
 
+def fitted_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small table of fitted values. From Arrow it becomes a literal relation
+    of the plan, of known size, and needs no Python tasks."""
+    names = [part.split()[0] for part in schema.split(", ")]
+    columns = list(zip(*rows)) if rows else [()] * len(names)
+    return spark.createDataFrame(pa.table({n: list(c) for n, c in zip(names, columns)}), schema)
+
+
 def _rows_from_structs(one_row: DataFrame, structs: list[Column]) -> DataFrame:
     """Turn one aggregated row into one row per struct (no shuffle)."""
     return one_row.select(F.inline(F.array(*structs)))
@@ -104,9 +113,8 @@ def long_values(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def edges_frame(spark, edges: dict[str, list[float]]) -> DataFrame:
     """A small (feature, edges) table of fixed histogram edges."""
-    return spark.createDataFrame(
-        [(f, [float(e) for e in es]) for f, es in edges.items()],
-        "feature string, edges array<double>",
+    return fitted_table(
+        spark, [(f, [float(e) for e in es]) for f, es in edges.items()], "feature string, edges array<double>"
     )
 
 
@@ -145,8 +153,8 @@ def histogram(
         return spark.createDataFrame(
             [], "feature string, bin int, lo double, hi double, count bigint"
         )
-    cells = spark.createDataFrame(
-        [(f, k, float(edges[f][k]), float(edges[f][k + 1])) for f in feats for k in range(N_BINS)],
+    cells = fitted_table(
+        spark, [(f, k, float(edges[f][k]), float(edges[f][k + 1])) for f in feats for k in range(N_BINS)],
         "feature string, bin int, lo double, hi double",
     )
     counts = binned(df, feats, edges).where(F.col("bin") >= 0)
@@ -263,8 +271,8 @@ def order_statistics(df: DataFrame, features: Sequence[str], ranks: dict[str, li
         small = {t: s for t, s in open_.items() if s[3] <= COLLECT_AT_MOST}
         wide = {t: s for t, s in open_.items() if s[3] > COLLECT_AT_MOST}
         if small:
-            targets = spark.createDataFrame(
-                [(f, k, s[0], s[1]) for (f, k), s in small.items()],
+            targets = fitted_table(
+                spark, [(f, k, s[0], s[1]) for (f, k), s in small.items()],
                 "feature string, k int, lo double, hi double",
             )
             inside = long.join(F.broadcast(targets), "feature").where(
@@ -275,8 +283,8 @@ def order_statistics(df: DataFrame, features: Sequence[str], ranks: dict[str, li
                 found[t] = float(r["vals"][t[1] - small[t][2]])
         if not wide:
             continue
-        targets = spark.createDataFrame(
-            [(f, k, s[0], s[1]) for (f, k), s in wide.items()],
+        targets = fitted_table(
+            spark, [(f, k, s[0], s[1]) for (f, k), s in wide.items()],
             "feature string, k int, lo double, hi double",
         )
         width = (F.col("hi") - F.col("lo")) / NARROWING_BUCKETS
@@ -361,9 +369,8 @@ def snapshot(
         hist = histogram(df, feats, edges).groupBy("feature").agg(
             F.array_sort(F.collect_list(F.struct("bin", "count"))).alias("bins")
         )
-        stat_rows = spark.createDataFrame(
-            [(r["feature"], r["min"], r["max"], r["mean"], r["std"], edges[r["feature"]])
-             for r in stats],
+        stat_rows = fitted_table(
+            spark, [(r["feature"], r["min"], r["max"], r["mean"], r["std"], edges[r["feature"]]) for r in stats],
             "feature string, min double, max double, mean double, std double, "
             "edges array<double>",
         )

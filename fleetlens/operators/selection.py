@@ -58,7 +58,7 @@ def distinct_above(df: DataFrame, features: Sequence[str], limit: int) -> dict[s
     distinct count, and those have few values, so no exact distinct count
     of a high-cardinality column is ever taken.
     """
-    approx = df.agg(*[F.approx_count_distinct(F.col(f), 0.01).alias(f) for f in features]).first()
+    approx = df.agg(*[F.approx_count_distinct(F.col(f)).alias(f) for f in features]).first()
     unsure = [f for f in features if approx[f] < 2 * limit]
     exact = df.agg(*[F.countDistinct(F.col(f)).alias(f) for f in unsure]).first() if unsure else {}
     return {f: (exact[f] > limit if f in unsure else True) for f in features}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fleetlens import session
 from fleetlens.functions.times import MICROS_PER_DAY, parse_window, ts_lit, utc, utc_day
 from fleetlens.operators import drift as dr
+from fleetlens.operators.profiling import fitted_table
 from fleetlens.operators import profiling as prof
 from fleetlens.plans import profiling as profiling_plans
 from fleetlens.plans.profiles import ENGINE, PROFILES, SENSORS
@@ -97,12 +98,12 @@ def log_keys(spark: SparkSession) -> DataFrame:
     rows = [
         (p.name, f, p.log_key(f)) for p in PROFILES.values() for f in p.numeric + p.categorical
     ]
-    return spark.createDataFrame(rows, "profile_name string, feature string, key string")
+    return fitted_table(spark, rows, "profile_name string, feature string, key string")
 
 
-def pinned_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and save one snapshot set for this run, then read it back (pinned)."""
-    path = profiling_plans.save_snapshots(spark, profiling_plans.build_snapshots(spark, data_dir))
+def pinned_baseline(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The snapshot set saved at ``path``; without one, a set is built and saved for this run."""
+    path = path or profiling_plans.save_snapshots(spark, profiling_plans.build_snapshots(spark, data_dir))
     return profiling_plans.load_snapshots(spark, path)
 
 
@@ -132,14 +133,16 @@ def drift_report(
     data_dir: str,
     window: str = "7d",
     as_of: str = DEFAULT_AS_OF,
+    baseline: str | None = None,
 ) -> DataFrame:
     """Per profile, PSI of each baseline feature over the log's trailing window.
 
-    Baselines are the profiles' distribution snapshots, pinned for the run.
+    Baselines are the profiles' distribution snapshots: those saved at
+    ``baseline``, else new ones.
     Live values come from the entries with ``as_of - window <= ts <= as_of``,
     once per log id. Sorted by rounded PSI (``rank``), ties by feature.
     """
-    snapshot = pinned_baseline(spark, data_dir)
+    snapshot = pinned_baseline(spark, data_dir, baseline)
     span = parse_window(window)
     end = utc(as_of)
     entries = (
@@ -168,6 +171,7 @@ def drift_history_daily(
     start: str = "2025-01-07",
     end: str = "2025-03-31",
     window: str = "7d",
+    baseline: str | None = None,
 ) -> DataFrame:
     """Drift report for every UTC midnight ``as_of`` from ``start`` to ``end``.
 
@@ -183,7 +187,7 @@ def drift_history_daily(
         raise ValueError("daily drift history needs a whole number of days")
     days = int(span.total_seconds() // 86400)
     first, last = utc(start), utc(end)
-    snapshot = pinned_baseline(spark, data_dir)
+    snapshot = pinned_baseline(spark, data_dir, baseline)
     micros = F.unix_micros("ts")
     entries = (
         read_table(spark, data_dir, "prediction_log")

@@ -114,6 +114,23 @@ def _vector_cols(df: DataFrame, n: int, array_col: str = "feature_array") -> lis
     return [F.col(array_col)[i].alias(f"_f{i}") for i in range(n)]
 
 
+def fit_features(train: DataFrame, rec: Recipe) -> tuple[DataFrame, FeatureVectorizerModel, list[str]]:
+    """Screening, outlier caps and encoders, all fitted on the given training
+    rows: the capped rows, the preprocessor and the features that stay."""
+    dropped = set()
+    if rec.screen:
+        dropped = {r["feature"] for r in screen_features(train).collect() if r["mi_corrected"] == 0}
+    ordinal, nominal, scaled = ([c for c in cols if c not in dropped] for cols in (rec.ordinal, rec.nominal, rec.scaled))
+    if rec.cap and scaled:
+        fences = fe.iqr_fences(train, scaled)
+        train = train.withColumns({c: fe.capped(F.col(c), *fences[c]) for c in scaled if c in fences})
+    model = FeatureVectorizer(
+        ordinalCols=ordinal, ordinalLevels=[list(ORDINAL_LEVELS[c]) for c in ordinal],
+        nominalCols=nominal, scaledCols=scaled,
+    ).fit(train)
+    return train, model, ordinal + nominal + scaled
+
+
 def prepare(
     spark: SparkSession,
     data_dir: str,
@@ -131,16 +148,6 @@ def prepare(
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
 
-    ordinal, nominal, scaled = list(rec.ordinal), list(rec.nominal), list(rec.scaled)
-    kept = ordinal + nominal + scaled
-    if rec.screen:
-        mi = screen_features(train).collect()
-        dropped = {r["feature"] for r in mi if r["mi_corrected"] == 0}
-        ordinal = [c for c in ordinal if c not in dropped]
-        nominal = [c for c in nominal if c not in dropped]
-        scaled = [c for c in scaled if c not in dropped]
-        kept = [c for c in kept if c not in dropped]
-
     classes = None
     label = F.col(rec.label)
     if rec.encode_label:
@@ -149,15 +156,7 @@ def prepare(
     train = train.withColumn("label", label.cast("double"))
     test = test.withColumn("label", label.cast("double"))
 
-    if rec.cap and scaled:
-        fences = fe.iqr_fences(train, scaled)
-        train = train.withColumns({c: fe.capped(F.col(c), *fences[c]) for c in scaled if c in fences})
-
-    vectorizer = FeatureVectorizer(
-        ordinalCols=ordinal, ordinalLevels=[list(ORDINAL_LEVELS[c]) for c in ordinal],
-        nominalCols=nominal, scaledCols=scaled,
-    )
-    model = vectorizer.fit(train)
+    train, model, kept = fit_features(train, rec)
     cols = [p.id_col, "label", "feature_array"]
     train_v = model.transform(train).select(*cols).withColumn("synthetic", F.lit(False))
     test_v = model.transform(test).select(*cols).withColumn("synthetic", F.lit(False))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import strip_ws
+from fleetlens.functions.values import parse_number
 from fleetlens.operators import rules
 from fleetlens.plans.profiles import VEHICLE
 from fleetlens.sources.tables import read_table
@@ -85,6 +86,34 @@ def top_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def impact_shares(entries: DataFrame, k: int = 6) -> DataFrame:
+    """The ``k`` largest impacts behind each logged vehicle request, each also as
+    a percentage of the entry's largest.
+
+    ``input`` holds the fields as text; a number that is absent or doesn't parse counts 0.
+    """
+    whole, number = ("Vehicle_Age", "Reported_Issues", "Accident_History"), ("Odometer_Reading", "Fuel_Efficiency")
+    fields = {c: F.col("input")[c] for c in ("Brake_Condition", "Tire_Condition", "Battery_Status")}
+    fields |= {c: parse_number(F.col("input")[c]) for c in number}
+    fields |= {c: parse_number(F.col("input")[c]).try_cast("bigint") for c in whole}
+    typed = entries.select("log_id", *[v.alias(c) for c, v in fields.items()])
+    largest = F.greatest(F.lit(0.0001), F.abs(F.col("impacts")[0]["contribution"]))
+    return (
+        typed.select("log_id", rules.impacts().alias("impacts"))
+        .select("log_id", largest.alias("largest"), F.posexplode(F.slice("impacts", 1, k)).alias("pos", "impact"))
+        .select(
+            "log_id", (F.col("pos") + 1).cast("int").alias("rank"), "impact.feature", "impact.contribution",
+            (100 * F.abs("impact.contribution") / F.col("largest")).alias("percent"),
+        )
+    )
+
+
+def logged_impact_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What weighed most in each logged vehicle prediction, relative to its largest impact."""
+    log = read_table(spark, data_dir, "prediction_log").where(F.col("profile_name") == VEHICLE.name)
+    return impact_shares(log.select("log_id", "input").dropDuplicates(["log_id"]))
+
+
 def latest_per_vehicle(records: DataFrame) -> DataFrame:
     """Each non-null vin's latest record (greatest loaded_at, then record_no)
     and its number of rows.

@@ -117,14 +117,11 @@ def _folded_raw(spark: SparkSession, data_dir: str, profile: str) -> DataFrame:
 
 
 def _fit_round(profile: str, train: DataFrame, held: DataFrame, seed: int = prep.SEED):
-    """One cross-validation round: encoders fitted on the training folds only,
+    """One cross-validation round: features fitted on the training folds only,
     which are then oversampled; the held-out fold is only transformed."""
     rec = prep.RECIPES[profile]
     pr = rec.profile
-    vec = prep.FeatureVectorizer(
-        ordinalCols=list(rec.ordinal), ordinalLevels=[list(prep.ORDINAL_LEVELS[c]) for c in rec.ordinal],
-        nominalCols=list(rec.nominal), scaledCols=list(rec.scaled),
-    ).fit(train)
+    train, vec, _ = prep.fit_features(train, rec)
     tr = vec.transform(train).select(pr.id_col, "label", "feature_array", "features")
     te = vec.transform(held).select(pr.id_col, "label", "feature_array", "features")
     if rec.oversample:
@@ -144,9 +141,10 @@ class FoldSets:
 
     profile: str
     rounds: list  # (train, held_out) per fold, both with label, feature_array, features
-    dim: int
     n_classes: int
     sizes: list
+    dims: list  # features per round; screening may keep different ones
+    complete: list  # whether a round's training rows hold every class
 
 
 def fold_sets(spark: SparkSession, data_dir: str, profile: str, seed: int = prep.SEED) -> FoldSets:
@@ -154,7 +152,7 @@ def fold_sets(spark: SparkSession, data_dir: str, profile: str, seed: int = prep
     checkpoint them, so every trial of a search only fits a model."""
     rows = session.cut_lineage(_folded_raw(spark, data_dir, profile))
     k = max(2, rows.select("label").distinct().count())
-    rounds, sizes, dim = [], [], 0
+    rounds, sizes, dims, complete = [], [], [], []
     for fold in range(FOLDS):
         tr, te, dim = _fit_round(profile, rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold), seed)
         tr = session.cut_lineage(tr.select("label", "feature_array", "features"))
@@ -163,17 +161,20 @@ def fold_sets(spark: SparkSession, data_dir: str, profile: str, seed: int = prep
         te = session.cut_lineage(te.select("label", "feature_array", "features"))
         rounds.append((tr, te))
         sizes.append(te.count())
-    return FoldSets(profile, rounds, dim, k, sizes)
+        dims.append(dim)
+        complete.append(tr.select("label").distinct().count() == k)
+    return FoldSets(profile, rounds, k, sizes, dims, complete)
 
 
 def _round_f1(make, fs: FoldSets, fold: int) -> float:
-    """F1 of one round. A setting that cannot be fitted on a round's training
-    folds (for example a one-vs-rest SVM when a rare class has no training
-    row in that round) scores 0 for the round rather than stopping the search."""
+    """F1 of one round. A setting that can't be fitted because a rare class has no
+    training row in the round scores 0; any other failure stops the search."""
     tr, te = fs.rounds[fold]
     try:
-        model = md.fit(make(tr, fs.dim), tr)
+        model = md.fit(make(tr, fs.dims[fold]), tr)
     except Exception:
+        if fs.complete[fold]:
+            raise
         return 0.0
     scored = md.with_scores(model.transform(te), fs.n_classes).withColumn("y", F.col("label").cast("int"))
     return float(mt.classification_metrics(scored, "y", "prediction").first()["f1"])
