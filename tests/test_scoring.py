@@ -7,10 +7,10 @@ from datetime import datetime
 
 import pytest
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import functions as F
 
 from fleetlens.operators import models as md
-from fleetlens.plans import rules, scoring
+from fleetlens.operators import metrics as mt
+from fleetlens.plans import rules, scoring, training
 from fleetlens.plans.profiles import PROFILES
 
 
@@ -87,3 +87,10 @@ def test_fleet_and_requests_are_assessed(spark, sf001):
     for r in fleet + requests:
         assert 0 <= r["score"] <= 1 and r["label"] == int(r["score"] >= 0.5) and len(r["explanations"]) == 5
         assert r["status"] == ("Maintenance Required" if r["label"] else "No Maintenance Needed")
+
+
+def test_baseline_learns_the_engine_condition(spark, sf01):
+    scored = training.baseline(spark, sf01, "engine_data", "logistic_regression").cache()
+    counts = [r["count"] for r in scored.groupBy("label").count().collect()]
+    assert len(counts) == 2 and scored.where("score < 0 or score > 1 or prediction != int(score >= 0.5)").count() == 0
+    assert mt.auc(scored, "label", "score").first()["auc"] > 0.5
