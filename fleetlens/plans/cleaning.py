@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import cleaning as cl
-from fleetlens.plans.profiles import ENGINE, PROFILES, SENSORS, VEHICLE, VEHICLE_COLUMNS, VEHICLE_DROP
+from fleetlens.plans.profiles import ENGINE, PROFILES, SENSORS, VEHICLE, VEHICLE_COLUMNS, VEHICLE_DROP, Profile
 from fleetlens.sources.tables import read_table
 
 
@@ -42,6 +42,15 @@ def default_vehicle_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def training_rows(spark: SparkSession, data_dir: str, p: Profile) -> DataFrame:
+    """The profile's table, if its columns meet the profile's contract; anything else must not be trained on."""
+    rows = read_table(spark, data_dir, p.table)
+    check = cl.schema_check(rows.columns, p.schema_columns, p.ignored)
+    if not check["passed"]:
+        raise ValueError(f"{p.table} can't be trained on: missing columns {check['missing']}, extra columns {check['extra']}")
+    return rows
+
+
 DATASETS = (("vehicles", VEHICLE), ("sensors", SENSORS), ("engine", ENGINE))
 
 

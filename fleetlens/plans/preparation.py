@@ -25,7 +25,7 @@ from fleetlens.operators import profiling as prof
 from fleetlens.operators import selection as sel
 from fleetlens.operators.preprocess import FeatureVectorizer, FeatureVectorizerModel
 from fleetlens.operators.smote import smote
-from fleetlens.plans.cleaning import prepared_vehicles
+from fleetlens.plans.cleaning import training_rows
 from fleetlens.plans.profiles import (
     ENGINE,
     ORDINAL_LEVELS,
@@ -38,7 +38,6 @@ from fleetlens.plans.profiles import (
     VEHICLE_SCORING_NUMERIC,
     Profile,
 )
-from fleetlens.sources.tables import read_table
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -92,9 +91,7 @@ class Prepared:
 
 def cleaned(spark: SparkSession, data_dir: str, p: Profile) -> DataFrame:
     """Raw rows deduplicated over the profile's data columns, then filled."""
-    if p is VEHICLE:
-        return prepared_vehicles(spark, data_dir)
-    raw = read_table(spark, data_dir, p.table)
+    raw = training_rows(spark, data_dir, p)
     return cl.fill_missing(cl.dedupe_rows(raw, p.schema_columns, keep_smallest=p.id_col))
 
 
@@ -141,7 +138,7 @@ def prepare(
     rec = RECIPES[profile_name]
     p = rec.profile
     root = session.fresh_path(spark, "prepared", profile_name)
-    raw = read_table(spark, data_dir, p.table)
+    raw = training_rows(spark, data_dir, p)
     prof.snapshot(raw, p.name, p.numeric, p.categorical).write.mode("overwrite").parquet(f"{root}/snapshot")
 
     split = session.cut_lineage(split_rows(spark, data_dir, p, seed, recipe=profile_name))

@@ -19,6 +19,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "null", "None", "NaN", "nan")
 # Stands for a quoted empty field while reading, which is a text, unlike an empty field without quotes.
 EMPTY_TEXT = "\u0001empty\u0001"
+# Lines of one exported file at most: a file whose fields may hold line breaks is read by one task.
+FILE_LINES = 1_000_000
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 _COMMON = {
@@ -36,7 +38,7 @@ _COMMON = {
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as a folder of header CSV files (one header per file, no index)."""
-    df.write.mode(mode).options(**_COMMON).option("nullValue", "").csv(path)
+    df.write.mode(mode).options(**_COMMON).option("nullValue", "").option("maxRecordsPerFile", FILE_LINES).csv(path)
 
 
 def read_csv_typed(
@@ -44,10 +46,12 @@ def read_csv_typed(
     path: str,
     schema: StructType,
     null_tokens: Sequence[str] = NULL_TOKENS,
+    multi_line: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """(rows, rejects): the typed rows, and the lines that did not fit the schema.
 
-    rejects has the raw text fields plus ``reason``.
+    rejects has the raw text fields plus ``reason``. Without ``multi_line`` large
+    files are split between tasks, which is right only if no field holds a line break.
     """
     text_schema = StructType(
         [StructField(f.name, StringType(), True) for f in schema.fields]
@@ -55,7 +59,7 @@ def read_csv_typed(
     )
     raw = (
         spark.read.options(**_COMMON)
-        .option("multiLine", "true")
+        .option("multiLine", multi_line)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", "_corrupt")
         .option("nullValue", "")
@@ -90,9 +94,10 @@ def load_csv(
     schema: StructType,
     rejects_path: str,
     null_tokens: Sequence[str] = NULL_TOKENS,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Typed rows of a header CSV folder; lines that fail the schema are
     written to ``rejects_path`` with a reason."""
-    rows, rejects = read_csv_typed(spark, path, schema, null_tokens)
+    rows, rejects = read_csv_typed(spark, path, schema, null_tokens, multi_line)
     rejects.write.mode("overwrite").parquet(rejects_path)
     return rows
