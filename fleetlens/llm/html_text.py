@@ -1,18 +1,21 @@
-"""Main text of web pages, found by what the pages of a host have in common.
+"""Main text of web pages: every block of the container that holds the article.
 
 Each page is cut into blocks of text, each with the path of its containers:
 tags with their classes, digits left out so that `div.post-17` and
-`div.post-18` are one path. Every page scores its containers by the text they
-hold outside links. The scores of a host's pages are added up in Spark, and
-the host's best path decides where the text is taken from on all its pages.
-A page without that path falls back to its own best container.
+`div.post-18` are one path. The article's container is the lowest one with the
+title and nearly all of the page's text outside links, so sections, lists and
+tables beside each other stay together. What the pages of a host repeat word
+for word, such as a legal notice, is found in Spark and doesn't count as text
+that the container must hold.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Collection
 from html import unescape
+from zlib import crc32
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -45,21 +48,26 @@ SKIPPED_WORDS = frozenset(
     "promotion recommended related replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 WORD = re.compile(r"[a-z]+")
-#: The share of a block's text that counts for each container above the innermost.
-DECAY = 0.5
+MAIN, ARTICLE = (re.compile(rf"(?:^|(?<=>)){tag}(?:\.[^>]*)?(?=>|$)") for tag in ("main", "article"))
+#: The share of the text outside links that the article's container holds at least.
+NEARLY_ALL = 0.95
+REPEATED_PAGES = 3
 
+#: Container path, text, characters inside links, and whether it is a first-level heading.
+Block = tuple[str, str, int, bool]
 
-def page_blocks(html: str | None) -> list[tuple[str, str, int]]:
-    """(container path, text, characters inside links) of each block outside skipped containers, in page order."""
+
+def page_blocks(html: str | None) -> list[Block]:
+    """Each block outside skipped containers, in page order."""
     blocks, stack, pieces = [], [], []  # stack: (tag, path, skipped)
-    links, link_depth, at, html = 0, 0, 0, html or ""
+    links, link_depth, title, at, html = 0, 0, False, 0, html or ""
 
     def close_block() -> None:
         nonlocal links
         if pieces:
             text = " ".join(unescape("".join(pieces)).split())
             if text and not (stack and stack[-1][2]):
-                blocks.append((stack[-1][1] if stack else "", text, links))
+                blocks.append((stack[-1][1] if stack else "", text, links, title))
             pieces.clear()
             links = 0
 
@@ -75,7 +83,7 @@ def page_blocks(html: str | None) -> list[tuple[str, str, int]]:
             pieces.append(" ")
         elif tag in BLOCKS:
             close_block()
-            link_depth = 0
+            link_depth, title = 0, tag == "h1" and not token[2]
             if tag not in CONTAINERS and tag not in SKIPPED_TAGS:
                 continue
             if not token[2]:
@@ -94,7 +102,7 @@ def page_blocks(html: str | None) -> list[tuple[str, str, int]]:
 
 def _opened(tag: str, attributes: str, stack: list) -> tuple[str, str, bool]:
     found = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in ATTRIBUTE.finditer(attributes)}
-    names = sorted({re.sub(r"\d+", "", name).strip("-_") for name in found.get("class", "").split()} - {""})
+    names = sorted({re.sub(r"[\d>]+", "", name).strip("-_") for name in found.get("class", "").split()} - {""})
     above, skipped = (stack[-1][1], stack[-1][2]) if stack else ("", False)
     # A page's own header is skipped; an article's header holds its title.
     page_header = tag == "header" and "article" not in above and "main" not in above
@@ -104,62 +112,91 @@ def _opened(tag: str, attributes: str, stack: list) -> tuple[str, str, bool]:
     return tag, f"{above}>{'.'.join([tag, *names])}".lstrip(">"), skipped
 
 
-def container_scores(blocks: list[tuple[str, str, int]]) -> Counter:
-    """Score of each container path: its text outside links, less for each level in between."""
-    scores = Counter()
-    for path, text, links in blocks:
-        share = max(0.0, len(text) - 2.0 * links)
-        while path and share:
-            scores[path] += share
-            path, share = path.rpartition(">")[0], share * DECAY
-    return scores
+def _text_outside_links(blocks: list[Block]) -> list[tuple[str, float, bool]]:
+    return [(path, len(text) - 2.0 * links, title) for path, text, links, title in blocks if len(text) > 2 * links]
 
 
-def best_path(scores: dict[str, float]) -> str:
-    return max(scores, key=lambda path: (scores[path], path), default="")
+def _amount(found: list[tuple[str, float, bool]]) -> float:
+    return sum(size for _, size, _ in found)
 
 
-def text_under(blocks: list[tuple[str, str, int]], path: str | None) -> str:
-    """Blocks under `path`, or under the page's own best container where it has no such path."""
-    for wanted in (path, best_path(container_scores(blocks))):
-        if wanted and (found := [text for at, text, _ in blocks if f"{at}>".startswith(f"{wanted}>")]):
-            return "\n".join(found)
-    return "\n".join(text for _, text, _ in blocks)
+def is_under(path: str, container: str) -> bool:
+    return not container or f"{path}>".startswith(f"{container}>")
 
 
-def host_paths(pages: DataFrame) -> DataFrame:
-    """The best container path of each host: host, path. A page's votes add up to one, however long it is."""
+def article_path(blocks: list[Block], repeated: Collection[str] = ()) -> str:
+    """The lowest container with the title and nearly all text outside links; "" stands for the whole page.
 
-    def votes(batches):
+    Text in `repeated` containers doesn't count, nor does text outside the main
+    or article elements, unless it is the larger part of the page. The result is
+    never a part of such an element.
+    """
+    text = _text_outside_links(blocks)
+    own = [found for found in text if found[0] not in repeated]
+    text = own if 2 * _amount(own) >= _amount(text) else text
+    title = next((path for path, _, is_title in text if is_title), None)
+    element = None
+    for pattern in (MAIN, ARTICLE):
+        inside = [found for found in text if pattern.search(found[0])]
+        if inside and 2 * _amount(inside) >= _amount(text):
+            text, element = inside, pattern
+            break
+    held = Counter()
+    for path, size, _ in text:
+        while path:
+            held[path] += size
+            path = path.rpartition(">")[0]
+    least = NEARLY_ALL * _amount(text)
+    container = max((path for path, size in held.items() if size >= least), key=len, default="")
+    if element and (outermost := element.search(container)):
+        container = container[: outermost.end()]
+    while title is not None and not is_under(title, container):
+        container = container.rpartition(">")[0]
+    return container
+
+
+def article_text(html: str | None, repeated: Collection[str] = ()) -> str:
+    """All blocks of the container that holds the page's article."""
+    blocks = page_blocks(html)
+    container = article_path(blocks, repeated)
+    return "\n".join(text for path, text, _, _ in blocks if is_under(path, container))
+
+
+def repeated_containers(pages: DataFrame) -> DataFrame:
+    """Containers with the same text on all pages of a host that have them, three at least: host, repeated."""
+
+    def digests(batches):
         for batch in batches:
-            total = Counter()
+            found = {}
             for host, html in zip(batch["host"], batch["html"]):
-                scores = container_scores(page_blocks(html))
-                whole = sum(scores.values())
-                for path, score in scores.items():
-                    total[host, path] += score / whole
-            yield pd.DataFrame([(*key, vote) for key, vote in total.items()], columns=["host", "path", "vote"])
+                own = defaultdict(int)
+                for path, text, _, _ in page_blocks(html):
+                    own[path] = crc32(text.encode("utf-8", "replace"), own[path])
+                for path, digest in own.items():
+                    n, low, high = found.get((host, path), (0, digest, digest))
+                    found[host, path] = n + 1, min(low, digest), max(high, digest)
+            yield pd.DataFrame([(*key, *value) for key, value in found.items()], columns=["host", "path", "n", "low", "high"])
 
-    summed = pages.mapInPandas(votes, "host string, path string, vote double").groupBy("host", "path")
-    summed = summed.agg(F.round(F.sum("vote"), 6).alias("vote"))  # rounded: the order of addition must not decide
-    return summed.groupBy("host").agg(F.max(F.struct("vote", "path"))["path"].alias("path"))
+    found = pages.mapInPandas(digests, "host string, path string, n long, low long, high long").groupBy("host", "path")
+    found = found.agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
+    return found.where(f"n >= {REPEATED_PAGES} and low = high").groupBy("host").agg(F.collect_list("path").alias("repeated"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """page_id, url and text of every row of pages (page_id, url, html).
 
-    A null or empty html gives an empty text. Pages without a URL vote as one
+    A null or empty html gives an empty text. Pages without a URL count as one
     host. Repeated rows stay; other columns of pages are ignored.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit(""))).alias("host")
     hosted = pages.select(F.col("page_id").cast("long"), "url", "html", host)
-    winners = host_paths(hosted.select("host", "html"))
+    repeated = repeated_containers(hosted.select("host", "html"))
 
     def run(batch: pd.DataFrame) -> pd.DataFrame:
-        texts = [text_under(page_blocks(html), path) for html, path in zip(batch["html"], batch["path"])]
+        texts = [article_text(html, () if paths is None else set(paths)) for html, paths in zip(batch["html"], batch["repeated"])]
         return pd.DataFrame({"page_id": batch["page_id"].astype("Int64"), "url": batch["url"], "text": texts})
 
-    joined = hosted.join(small_side(session.cut_lineage(winners)), "host", "left").select("page_id", "url", "html", "path")
+    joined = hosted.join(small_side(session.cut_lineage(repeated)), "host", "left").select("page_id", "url", "html", "repeated")
     return joined.mapInPandas(over_batches(run), "page_id long, url string, text string")
 
 

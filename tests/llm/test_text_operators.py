@@ -87,6 +87,31 @@ def test_page_text(spark):
     assert html_text.extract_text(pages.limit(0)).count() == 0
 
 
+LONG, SHORT = "long words here " * 20, "few words here"
+
+
+@pytest.mark.parametrize("body, expected", [
+    (f"<article><header><h1>Title</h1></header><div class=body><p>{LONG}</div></article>", ["Title", LONG]),
+    (f"<div class=page><div class=intro>{LONG}</div><div class=body>{LONG * 2}</div></div>", [LONG, LONG * 2]),
+    (f"<h1>Title</h1><div class=body><p>{LONG}</div>", ["Title", LONG]),
+    (f"<main><h1>Title</h1><p>{SHORT}<section class=a>{LONG}</section><section class=b>{LONG}</section></main>", ["Title", SHORT, LONG, LONG]),
+    (f"<article><p>{SHORT}<ul><li>{LONG}<li>{LONG}</ul><p>{SHORT}</article>", [SHORT, LONG, LONG, SHORT]),
+    (f"<article><p>{SHORT}<table><tr><td>{LONG}<td>{LONG}</table></article><div>{SHORT}</div>", [SHORT, LONG, LONG]),
+    (f"<div class=text>{LONG * 3}</div><article class=teaser>{LONG}</article>", [LONG * 3, LONG]),
+])
+def test_the_whole_article_is_taken(body, expected):
+    assert html_text.article_text(f"<body>{body}</body>").split("\n") == [text.strip() for text in expected]
+
+
+def test_pages_of_a_host_share_their_layout(spark):
+    """A page of prose keeps it where others hold tables, and a notice on all pages isn't part of the article."""
+    notice, prose = f"<div class=legal>{SHORT * 8}</div>", "<div class=text><p>{}<table><tr><td>cell</table></div>"
+    html = [f"<div class=text><table><tr><td>{i} {LONG}</table></div>{notice}" for i in range(5)] + [prose.format(LONG) + notice]
+    pages = spark.createDataFrame([(i, f"https://h.example/{i}", f"<body>{h}") for i, h in enumerate(html)], "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in html_text.extract_text(pages).collect()}
+    assert found == {i: f"{i} {LONG}".strip() for i in range(5)} | {5: f"{LONG.strip()}\ncell"}
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>ü" + "x" * 1200
     rows = [(1, "u:1", long), (2, "u:2", long), (9, "u:9", long), (3, "u:3", "short"), (4, "u:4", "short"), (5, None, None), (None, "u", long)]
