@@ -15,6 +15,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Collection
 from html import unescape
+from typing import NamedTuple
 from zlib import crc32
 
 import pandas as pd
@@ -41,11 +42,19 @@ BLOCKS = CONTAINERS | frozenset(
     "p h1 h2 h3 h4 h5 h6 li dt dd pre hr th thead tfoot caption figcaption address fieldset details summary head".split()
 )
 #: Containers that never hold an article's text.
-SKIPPED_TAGS = frozenset("nav footer aside form dialog menu head button".split())
+SKIPPED_TAGS = frozenset("nav footer aside menu head button".split())
 SKIPPED_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
-    "footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination paywall popup promo "
-    "promotion recommended related replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "footer gdpr menu nav navbar navigation newsletter pager pagination promo promotion recommended related replies respond "
+    "signup sponsor sponsored".split()
+)
+#: Containers that hold no article either, unless they are put around the page's content.
+WRAPPER_TAGS = frozenset("form dialog".split())
+WRAPPER_WORDS = frozenset("login masthead modal notice paywall popup share sharing sidebar social subscribe toolbar widget widgets".split())
+#: Words that leave a name's meaning as it is: `site-footer` is a footer, but `related-work` and `content-sidebar-wrap` are neither.
+PLAIN_WORDS = frozenset(
+    "area bar block bottom box button buttons col column container desktop form global header inner item items left link links list "
+    "main mobile overlay page panel post posts primary right secondary site slot thread top wp wrap wrapper".split()
 )
 WORD = re.compile(r"[a-z]+")
 MAIN, ARTICLE = (re.compile(rf"(?:^|(?<=>)){tag}(?:\.[^>]*)?(?=>|$)") for tag in ("main", "article"))
@@ -58,16 +67,23 @@ Block = tuple[str, str, int, bool]
 
 
 def page_blocks(html: str | None) -> list[Block]:
-    """Each block outside skipped containers, in page order."""
-    blocks, stack, pieces = [], [], []  # stack: (tag, path, skipped)
+    """Each block outside skipped containers, in page order.
+
+    A wrapper isn't skipped if it holds most of the text outside links, or an
+    article with a first-level heading. If nothing but links would be left,
+    skipped text outside links is taken as well.
+    """
+    blocks, pieces = [], []
+    stack: list[Opened] = []
+    skips: list[bool] = []  # of each skipped container: whether it can be a wrapper
     links, link_depth, title, at, html = 0, 0, False, 0, html or ""
 
     def close_block() -> None:
         nonlocal links
         if pieces:
-            text = " ".join(unescape("".join(pieces)).split())
-            if text and not (stack and stack[-1][2]):
-                blocks.append((stack[-1][1] if stack else "", text, links, title))
+            if text := " ".join(unescape("".join(pieces)).split()):
+                inside = stack[-1] if stack else Opened("", "")
+                blocks.append(((inside.path, text, links, title), inside))
             pieces.clear()
             links = 0
 
@@ -87,33 +103,69 @@ def page_blocks(html: str | None) -> list[Block]:
             if tag not in CONTAINERS and tag not in SKIPPED_TAGS:
                 continue
             if not token[2]:
-                stack.append(_opened(tag, token[4] or "", stack))
-            elif any(tag == t for t, _, _ in stack):
-                while stack.pop()[0] != tag:
+                stack.append(_opened(tag, token[4] or "", stack, skips))
+            elif any(tag == opened.tag for opened in stack):
+                while stack.pop().tag != tag:
                     pass
             if tag == "body" and not token[2]:
-                stack[:-1] = []  # ends an unclosed head
-                stack[-1] = ("body", "body", False)
+                stack[:] = [Opened("body", "body")]  # ends an unclosed head
     if at < len(html):
         pieces.append(html[at:])
     close_block()
-    return blocks
+    return _unskipped(blocks, skips)
+
+
+class Opened(NamedTuple):
+    """An open container: its path, the skipped containers around it, and those around its article."""
+
+    tag: str
+    path: str
+    skipped: tuple[int, ...] = ()
+    around_article: tuple[int, ...] = ()
 
 
-def _opened(tag: str, attributes: str, stack: list) -> tuple[str, str, bool]:
+def _opened(tag: str, attributes: str, stack: list[Opened], skips: list[bool]) -> Opened:
     found = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in ATTRIBUTE.finditer(attributes)}
     names = sorted({re.sub(r"[\d>]+", "", name).strip("-_") for name in found.get("class", "").split()} - {""})
-    above, skipped = (stack[-1][1], stack[-1][2]) if stack else ("", False)
+    above = stack[-1] if stack else Opened("", "")
+    path = f"{above.path}>{'.'.join([tag, *names])}".lstrip(">")
+    if tag == "main":
+        return Opened(tag, path)
+    if tag in ("html", "body", "article"):
+        return Opened(tag, path, above.skipped, above.skipped if tag == "article" else ())
+    words = [set(WORD.findall(name)) for name in " ".join(found.values()).split()]
+    words = set().union(*(name for name in words if name <= SKIPPED_WORDS | WRAPPER_WORDS | PLAIN_WORDS))
     # A page's own header is skipped; an article's header holds its title.
-    page_header = tag == "header" and "article" not in above and "main" not in above
-    skipped = skipped or page_header or tag in SKIPPED_TAGS or (
-        tag not in ("html", "body", "article", "main") and not SKIPPED_WORDS.isdisjoint(WORD.findall(" ".join(found.values())))
-    )
-    return tag, f"{above}>{'.'.join([tag, *names])}".lstrip(">"), skipped
+    page_header = tag == "header" and not MAIN.search(path) and not ARTICLE.search(path)
+    never = tag in SKIPPED_TAGS or not SKIPPED_WORDS.isdisjoint(words)
+    skipped = above.skipped
+    if never or page_header or tag in WRAPPER_TAGS or not WRAPPER_WORDS.isdisjoint(words):
+        skipped = (*skipped, len(skips))
+        skips.append(not never)
+    return Opened(tag, path, skipped, above.around_article)
+
+
+def _unskipped(blocks: list[tuple[Block, Opened]], skips: list[bool]) -> list[Block]:
+    if not skips:
+        return [block for block, _ in blocks]
+    whole, held, wrappers = 0, Counter(), set()
+    for (_, text, links, title), inside in blocks:
+        size = max(0, len(text) - 2 * links)
+        if size and all(skips[i] for i in inside.skipped):
+            whole += size
+            held.update(dict.fromkeys(inside.skipped, size))
+            wrappers.update(inside.around_article if title else ())
+    wrappers.update(i for i, size in held.items() if 2 * size > whole)
+    kept = [block for block, inside in blocks if wrappers.issuperset(inside.skipped)]
+    return kept if _text_blocks(kept) else _text_blocks([block for block, _ in blocks]) or kept
+
+
+def _text_blocks(blocks: list[Block]) -> list[Block]:
+    return [block for block in blocks if len(block[1]) > 2 * block[2]]
 
 
 def _text_outside_links(blocks: list[Block]) -> list[tuple[str, float, bool]]:
-    return [(path, len(text) - 2.0 * links, title) for path, text, links, title in blocks if len(text) > 2 * links]
+    return [(path, len(text) - 2.0 * links, title) for path, text, links, title in _text_blocks(blocks)]
 
 
 def _amount(found: list[tuple[str, float, bool]]) -> float:

@@ -103,6 +103,20 @@ def test_the_whole_article_is_taken(body, expected):
     assert html_text.article_text(f"<body>{body}</body>").split("\n") == [text.strip() for text in expected]
 
 
+@pytest.mark.parametrize("body, expected", [
+    (f"<div class=content-sidebar-wrap><p>{LONG}</div><div>{LONG}</div>", [LONG, LONG]),
+    (f"<div class='elementor-widget'><p>{LONG}</div>", [LONG]),
+    (f"<form id=aspnetForm><nav>{SHORT}</nav><div>{LONG}</div><div class=comments-area>{LONG * 3}</div></form>", [LONG]),
+    (f"<article><p>{LONG}<section id='related-work'>{LONG}</section><div class=related-posts>{SHORT}</div></article>", [LONG, LONG]),
+    (f"<div class=sidebar><article><h1>Title</h1>{LONG}</article></div><p>{LONG * 2}", ["Title", LONG, LONG * 2]),
+    (f"<aside><main>{LONG}</main></aside>", [LONG]),
+    (f"<div class=comments>{LONG}<p><a href=/>{LONG}</a></div>", [LONG]),
+    (f"<p>{SHORT}</p><footer>{LONG}</footer><div class=site-footer>{LONG}</div>", [SHORT]),
+])
+def test_wrappers_do_not_hide_the_article(body, expected):
+    assert html_text.article_text(f"<body>{body}</body>").split("\n") == [text.strip() for text in expected]
+
+
 def test_pages_of_a_host_share_their_layout(spark):
     """A page of prose keeps it where others hold tables, and a notice on all pages isn't part of the article."""
     notice, prose = f"<div class=legal>{SHORT * 8}</div>", "<div class=text><p>{}<table><tr><td>cell</table></div>"
