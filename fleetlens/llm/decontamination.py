@@ -1,11 +1,12 @@
 """Benchmark passages in training documents, also edited ones.
 
 Rare word n-grams of the test items are the seeds. How rare an n-gram is, is
-counted over all documents, and judged against the other n-grams of its item, so
-an item that many documents hold keeps its seeds. A document that shares a seed
+counted over all documents, and judged against the n-grams around it in its item,
+so an item or excerpt that many documents hold keeps its seeds. A document that shares a seed
 with an item is aligned with it around that place by the Smith-Waterman
 algorithm over words, which allows for changed, added and missing words. The
-score is the alignment's value over that of a full copy.
+score is the alignment's value over that of a full copy. A long excerpt counts as
+found however small its share of the item is.
 
 Items are taken in groups of bounded size, so that a group's seeds fit into
 every task however large the benchmark is.
@@ -27,8 +28,12 @@ from fleetlens.sources.tables import read_table
 
 WORD = re.compile(r"\w+")
 SEED_WORDS = 4
-#: An n-gram is rare if it is in no more documents than this, or than twice the median of its item's n-grams.
+#: An n-gram is rare if it is in no more documents than this, or than twice the median of the n-grams around it.
 RARE_DOCUMENTS = 10
+#: An excerpt of so many words is a find by itself.
+EXCERPT_WORDS = 25
+#: N-grams that one is judged against: few enough for the middle of an excerpt to be judged by the excerpt alone.
+NEARBY = (EXCERPT_WORDS - SEED_WORDS + 1) // 2
 MATCH, MISMATCH, GAP = 2, -1, -1
 GROUP_CHARS = 20_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -107,8 +112,11 @@ def count_documents(docs: DataFrame, items: Items) -> np.ndarray:
 
 
 def rare_seeds(items: Items, counts: np.ndarray) -> Items:
-    """`items` with its rare n-grams only. Each item keeps at least half of its n-grams."""
-    usual = pd.Series(counts).groupby(items.owners).transform("median").to_numpy(float)
+    """`items` with its rare n-grams only."""
+    order, usual = np.lexsort((items.offsets, items.owners)), np.zeros(len(counts))
+    if len(counts):
+        nearby = pd.Series(counts[order]).groupby(items.owners[order]).rolling(NEARBY, center=True, min_periods=1)
+        usual[order] = nearby.median().to_numpy(float)
     rare = counts <= np.maximum(RARE_DOCUMENTS, 2 * usual)
     return Items(items.vocabulary, items.item_ids, items.words, items.codes[rare], items.owners[rare], items.offsets[rare])
 
@@ -127,6 +135,11 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     return best, end
 
 
+def is_excerpt(score: float, length: int, min_score: float) -> bool:
+    """Whether an alignment over `length` words is long and close enough; EXCERPT_WORDS equal words always are at 0.5."""
+    return length >= EXCERPT_WORDS and score >= min_score * MATCH * min(length, MATCH * EXCERPT_WORDS)
+
+
 def find_items(text: str | None, seeds: Items, min_score: float) -> list[tuple[int, float, int, int]]:
     """(item_id, score, first word, word after the last) of the best place of each item found in a text."""
     ids = seeds.number(words_of(text))
@@ -147,10 +160,16 @@ def find_items(text: str | None, seeds: Items, min_score: float) -> list[tuple[i
                 windows[-1][1] = high
             else:
                 windows.append([low, high])
-        score, end, low = max((*align(item, ids[low:high]), low) for low, high in windows)
-        if score >= min_score * MATCH * len(item):
-            _, length = align(item[::-1], ids[low : low + end][::-1])
-            found.append((seeds.item_ids[owner], score / (MATCH * len(item)), low + end - length, low + end))
+        places = []
+        for low, high in windows:
+            score, end = align(item, ids[low:high])
+            if score >= min_score * MATCH * min(len(item), EXCERPT_WORDS):
+                _, length = align(item[::-1], ids[low : low + end][::-1])
+                if score >= min_score * MATCH * len(item) or is_excerpt(score, length, min_score):
+                    places.append((score, low + end - length, low + end))
+        if places:
+            score, first, end = max(places)
+            found.append((seeds.item_ids[owner], score / (MATCH * len(item)), first, end))
     return found
 
 
@@ -169,6 +188,9 @@ def benchmark_seeds(docs: DataFrame, benchmark: DataFrame) -> list[Items]:
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5) -> DataFrame:
     """doc_id, item_id, score, first_word and end_word of each item found in a document.
 
+    An item is found where the alignment has `min_score` of the value of a copy of
+    the item, or of its own part of the item if that is an excerpt of 25 words or more.
+
     docs: doc_id, text. benchmark: item_id, text. Null and empty texts match
     nothing, nor do items of fewer than four words. Repeated rows of docs repeat
     their matches; rows without an id keep theirs with a null. Other columns are ignored.

@@ -87,6 +87,22 @@ def test_benchmark_passages_are_found(spark):
     assert decontamination.find_benchmark_passages(table, bench.limit(0)).count() == 0
 
 
+def test_excerpts_of_long_items_are_found(spark):
+    """Also one that many documents quote, while the rest of the item is in none."""
+    rng = random.Random(6)
+    words = lambda n: ["".join(rng.choices("abcdefgh", k=5)) for _ in range(n)]
+    item = words(600)
+    edited = [w if i % 7 else "changed" for i, w in enumerate(item[400:440])]
+    docs = [words(40) + item[100:350] + words(40), words(9) + edited + words(9), words(60) + item[:12] + words(60)]
+    docs += [words(30) + item[500:525] + words(30) for _ in range(40)]
+    table = spark.createDataFrame([(i, " ".join(w), "en", "s") for i, w in enumerate(docs)], DOC)
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r["doc_id"]: r for r in decontamination.find_benchmark_passages(table, bench).collect()}
+    assert found.keys() == {0, 1, *range(3, 43)}
+    assert found[0]["first_word"] <= 40 and found[0]["end_word"] >= 290 and 0.41 < found[0]["score"] < 0.43
+    assert [r["doc_id"] for r in decontamination.keep_unseen(table, bench).collect()] == [2]
+
+
 def test_alignment_matches_the_plain_recurrence():
     rng = np.random.default_rng(4)
     for _ in range(30):
