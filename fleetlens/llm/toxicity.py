@@ -2,7 +2,7 @@
 
 Texts are folded first: lower case, look-alike letters of other scripts and
 digits standing for letters become plain letters, everything else that is not
-a letter becomes a space. One Aho-Corasick automaton then finds every lexicon
+a letter becomes a space. Signs that can be either are read both ways. One Aho-Corasick automaton then finds every lexicon
 stem at the start of a word, and every exception phrase. Stems inside an
 exception phrase don't count. The weights found are summed, normalised by the
 text's length, and turned into a probability.
@@ -16,6 +16,7 @@ exceptions.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from dataclasses import dataclass, field
 
@@ -35,6 +36,8 @@ HOMOGLYPHS = {
     "х": "x", "і": "i", "ј": "j", "ѕ": "s", "ԁ": "d", "α": "a", "ε": "e", "ι": "i", "κ": "k", "ν": "v", "ο": "o",
     "ρ": "p", "τ": "t", "υ": "u", "χ": "x", "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a",
 }
+#: Digits and signs that stand for a letter or part two words; words with them are read both ways.
+AMBIGUOUS = {"2": "z", "6": "g", "8": "b", "9": "g", "$": "s", "!": "i"}
 #: Weight of a seed term that the labelled documents say nothing about.
 SEED_WEIGHT = 4.0
 SEED_TERMS = ("idiot", "moron", "stupid", "worthless", "disgusting", "pathetic", "scum", "loser")
@@ -47,6 +50,10 @@ _FOLD = {ord(k): v for k, v in HOMOGLYPHS.items()}
 _FOLD |= {c: " " for c in range(128) if not chr(c).isalpha() and c not in _FOLD}
 _FOLD |= {0xFF41 + i: chr(97 + i) for i in range(26)}  # full-width letters
 _FOLD |= dict.fromkeys((0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF))  # invisible characters
+_FOLD_ALL = _FOLD | {ord(k): v for k, v in AMBIGUOUS.items()}
+#: An ambiguous sign before a letter or digit, or two dollar signs that end a word.
+_SIGNED = re.compile(r"[2689$!](?=[^\W_]|[@$!]+[^\W_])|(?<=[^\W_])\$\$(?!\$)")
+_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -60,8 +67,13 @@ class Lexicon:
 
 
 def fold_words(text: str | None) -> list[str]:
-    """The folded words of a text; none for null."""
-    return (text or "").lower().translate(_FOLD).split()
+    """The folded words of a text, then other readings of words with ambiguous signs; none for null."""
+    text = (text or "").lower()
+    words = text.translate(_FOLD).split()
+    if _SIGNED.search(text):
+        signed = [word.rstrip("!") for word in text.split() if _SIGNED.search(word) and _LETTER.search(word)]
+        words += " ".join(signed).translate(_FOLD_ALL).split()
+    return words
 
 
 def build_automaton(lexicon: Lexicon) -> ahocorasick.Automaton:

@@ -52,6 +52,12 @@ def test_toxicity_folds_letters_and_spares_exceptions():
     assert [hits(t) for t in ("You 1D10T!", "an іdiоt", "IDIOTS", "an idiot savant", "semiidiot", "")] == [1, 1, 1, 0, 0, 0]
 
 
+@pytest.mark.parametrize("text", ["a 8igot", "bi9ot!", "a bi6ot", "$tupid", "(!diot)", "id!ot", "2ombie", "a$$", "$tup!d", "stop!idiot", "2idiots"])
+def test_toxicity_reads_signs_as_letters(text):
+    automaton = toxicity.build_automaton(toxicity.Lexicon(dict.fromkeys(("ass", "bigot", "idiot", "stupid", "zombie"), 5.0)))
+    assert len(toxicity.find_stems(automaton, toxicity.fold_words(text))) == 1
+
+
 def test_toxicity_without_labels_uses_seed_terms(spark, labelled):
     docs, labels = labelled
     assert toxicity.fit_lexicon(docs.limit(0), labels.limit(0)).weights.keys() == set(toxicity.SEED_TERMS)
