@@ -39,3 +39,9 @@ def over_batches(function: Callable) -> Callable:
                 yield function(batch)
 
     return run
+
+
+def is_finite_vector(vector: Column) -> Column:
+    """Whether an array has parts and all of them are finite numbers; false for null."""
+    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return F.coalesce((F.size(vector) > 0) & finite, F.lit(False))
