@@ -1,10 +1,8 @@
-"""Classifiers on MLlib: baseline settings, the kernel SVM stand-in and the
-settings of a seeded random search.
+"""Classifiers: baseline settings and the settings of a seeded random search.
 
-Every model is an MLlib ``Pipeline`` whose first stage may be the fitted
-preprocessor, so preprocessing and classifier save and load together.
-Scores are P(class 1) from the model's probability column (binary), or
-per-class probabilities (multiclass).
+Every model is fitted to `feature_array` or `features` and `label`, and is a stage of an
+MLlib pipeline, so preprocessing and classifier save and load together. Scores are P(class 1)
+from the `probability` column, or the probabilities of all classes.
 """
 
 from __future__ import annotations
@@ -13,37 +11,24 @@ import math
 import random
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LinearSVC,
-    LogisticRegression,
-    OneVsRest,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.operators.preprocess import RandomFourierFeatures
+from fleetlens.operators.boosting import BoostedTrees
+from fleetlens.operators.forest import HistogramForest
+from fleetlens.operators.svm import Kernel, KernelMachine
 
 SEED = 42
 FOREST_BASELINE = {"n_estimators": 300, "max_depth": 14, "min_samples_leaf": 3, "min_samples_split": 2,
                    "max_features": "sqrt"}
-GBT_BASELINE = {"n_estimators": 400, "max_depth": 6, "learning_rate": 0.08, "subsample": 0.9}
-
-
-def forest(params: dict, seed: int = SEED) -> RandomForestClassifier:
-    """A random forest; MLlib has no minimum split size, so a split minimum s
-    is approximated by a leaf minimum of ceil(s / 2)."""
-    leaf = max(int(params.get("min_samples_leaf", 1)), math.ceil(int(params.get("min_samples_split", 2)) / 2))
-    return RandomForestClassifier(
-        numTrees=int(params["n_estimators"]),
-        maxDepth=min(30, int(params["max_depth"])),
-        minInstancesPerNode=leaf,
-        featureSubsetStrategy=str(params.get("max_features", "sqrt")),
-        seed=seed,
-        maxMemoryInMB=1024,
-    )
+BASELINES = {
+    "logistic_regression": {},
+    "random_forest": FOREST_BASELINE,
+    "svm": {"kernel": "rbf", "C": 1.0, "gamma": "scale"},
+    "boosted_trees": {"n_estimators": 400, "max_depth": 6, "learning_rate": 0.08, "subsample": 0.9},
+}
 
 
 def logistic(n_train: int, c: float = 1.0, max_iter: int = 500) -> LogisticRegression:
@@ -54,14 +39,6 @@ def logistic(n_train: int, c: float = 1.0, max_iter: int = 500) -> LogisticRegre
     )
 
 
-def boosted(params: dict = GBT_BASELINE, seed: int = SEED, n_classes: int = 2) -> Estimator:
-    gbt = GBTClassifier(
-        maxIter=int(params["n_estimators"]), maxDepth=int(params["max_depth"]),
-        stepSize=float(params["learning_rate"]), subsamplingRate=float(params["subsample"]), seed=seed,
-    )
-    return gbt if n_classes <= 2 else OneVsRest(classifier=gbt, parallelism=4)
-
-
 def rbf_gamma(train: DataFrame, dim: int, kind: str = "scale", array_col: str = "feature_array") -> float:
     """'scale' is 1 / (d Var X) over all entries of the training matrix; 'auto' is 1 / d."""
     if kind == "auto":
@@ -70,58 +47,28 @@ def rbf_gamma(train: DataFrame, dim: int, kind: str = "scale", array_col: str =
     return 1.0 / (dim * var) if var > 0 else 1.0
 
 
-def kernel_svm(
-    train: DataFrame,
-    dim: int,
-    c: float = 1.0,
-    kernel: str = "rbf",
-    gamma: str = "scale",
-    degree: int = 3,
-    n_classes: int = 2,
-    components: int = 128,
-    seed: int = SEED,
-) -> Pipeline:
-    """SVM with probabilities, re-aimed for a cluster: an explicit feature map
-    (random Fourier features for RBF, none for linear; polynomial kernels
-    use the Fourier map with a wider bandwidth as an approximation), a linear
-    SVM on it (regParam = 1 / (C n)), then logistic calibration of the
-    margins (Platt scaling). One-vs-rest beyond two classes."""
-    n = max(1, train.count())
-    stages = []
-    features = "features"
-    if kernel != "linear":
-        g = rbf_gamma(train, dim, gamma)
-        if kernel == "poly":
-            g = g / max(1, degree)
-        stages.append(RandomFourierFeatures.draw(dim, components, g, seed))
-        features = "rff"
-    svc = LinearSVC(featuresCol=features, regParam=1.0 / (c * n), maxIter=100)
-    if n_classes > 2:
-        # A fitted one-vs-rest model names its margins column rawPrediction,
-        # so the calibration reads that column and writes its own raw output
-        # elsewhere.
-        svm = OneVsRest(classifier=svc, featuresCol=features, predictionCol="svm_pred", parallelism=4)
-        calibrate = LogisticRegression(featuresCol="rawPrediction", rawPredictionCol="calibrated_raw", maxIter=100)
-    else:
-        svm = svc.setRawPredictionCol("svm_raw").setPredictionCol("svm_pred")
-        calibrate = LogisticRegression(featuresCol="svm_raw", maxIter=100)
-    stages += [svm, calibrate]
-    return Pipeline(stages=stages)
-
-
-def class_probabilities(pred: DataFrame) -> Column:
-    """Array of class probabilities. One-vs-rest trees give only a margin m per
-    class, whose probability 1 / (1 + exp(-2 m)) is scaled to a sum of 1."""
-    if "probability" in pred.columns:
-        return vector_to_array("probability")
-    each = F.transform(vector_to_array("rawPrediction"), lambda m: 1 / (1 + F.exp(-2 * m)))
-    total = F.aggregate(each, F.lit(0.0), lambda a, b: a + b)
-    return F.transform(each, lambda p: p / total)
+def kernel_svm(train: DataFrame, dim: int, c: float = 1.0, kernel: str = "rbf", gamma: str = "scale", degree: int = 3, seed: int = SEED) -> Pipeline:
+    """A kernel machine whose margins a logistic regression turns into probabilities (Platt scaling)."""
+    machine = KernelMachine(Kernel(kernel, rbf_gamma(train, dim, gamma), degree), c, seed)
+    return Pipeline(stages=[machine, LogisticRegression(featuresCol="margins", maxIter=100)])
+
+
+def estimator(family: str, params: dict, train: DataFrame, dim: int, seed: int = SEED) -> Estimator:
+    """An unfitted model of a family with the given settings."""
+    if family == "random_forest":
+        return HistogramForest(params, seed)
+    if family == "svm":
+        return kernel_svm(train, dim, float(params["C"]), params["kernel"], params["gamma"], int(params.get("degree", 3)), seed)
+    if family == "boosted_trees":
+        return BoostedTrees(params, seed)
+    if family == "logistic_regression":
+        return logistic(train.count())
+    raise ValueError(family)
 
 
 def with_scores(pred: DataFrame, n_classes: int = 2) -> DataFrame:
     """Add ``score`` (P(class 1)) or ``class_scores`` (all classes) and ``prediction``."""
-    probs = class_probabilities(pred)
+    probs = vector_to_array("probability")
     if n_classes <= 2:
         return pred.withColumn("score", F.element_at(probs, 2)).withColumn(
             "prediction", (F.col("score") >= 0.5).cast("int")
@@ -131,6 +78,12 @@ def with_scores(pred: DataFrame, n_classes: int = 2) -> DataFrame:
     )
 
 
+def typed_params(params: dict) -> dict:
+    """Settings read from text, with whole numbers as such."""
+    whole = ("n_estimators", "max_depth", "min_samples_leaf", "min_samples_split", "degree")
+    return {k: int(float(v)) if k in whole else float(v) if k == "C" else v for k, v in params.items()}
+
+
 def fit(estimator: Estimator, train: DataFrame) -> PipelineModel:
     return Pipeline(stages=[estimator]).fit(train) if not isinstance(estimator, Pipeline) else estimator.fit(train)
 

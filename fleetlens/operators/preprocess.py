@@ -1,21 +1,15 @@
-"""MLlib stages for the profile preprocessors and the kernel feature map.
+"""The MLlib stage that prepares a profile's features.
 
 ``FeatureVectorizer`` fits ordinal codes, one-hot vocabularies and robust
-scaling and emits one feature vector per row; ``RandomFourierFeatures``
-approximates an RBF kernel. Both are ordinary ``Estimator``/``Transformer``
-classes with default params persistence, so a preprocessor and a classifier
-save and load together as one ``PipelineModel``. The vectorizer is column
-expressions; the kernel map is one numpy matrix product per Arrow batch.
+scaling and emits one feature vector per row, by column expressions. Its
+params have default persistence, so a preprocessor and a classifier save and
+load together as one ``PipelineModel``.
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark import keyword_only
-from pyspark.ml import Estimator, Model, Transformer
+from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -108,47 +102,3 @@ class FeatureVectorizerModel(Model, _VectorizerParams, DefaultParamsReadable, De
         arr = self.array_expr()
         out = df.withColumn(self.getOrDefault("arrayCol"), arr)
         return out.withColumn(self.getOrDefault("outputCol"), array_to_vector(F.col(self.getOrDefault("arrayCol"))))
-
-
-class RandomFourierFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """z(x) = sqrt(2 / D) cos(W x + b), W ~ N(0, 2 gamma), b ~ U(0, 2 pi):
-    inner products of z approximate the RBF kernel exp(-gamma |x - y|^2)
-    (Rahimi and Recht, 2007). Weights are drawn once from the seed and kept
-    as params, so a saved model maps identically after loading."""
-
-    inputCol = Param(Params._dummy(), "inputCol", "array<double> input", TypeConverters.toString)
-    outputCol = Param(Params._dummy(), "outputCol", "vector output", TypeConverters.toString)
-    weights = Param(Params._dummy(), "weights", "D x d projection, row-major")
-    offsets = Param(Params._dummy(), "offsets", "D phase offsets", TypeConverters.toListFloat)
-
-    @keyword_only
-    def __init__(self, *, inputCol="feature_array", outputCol="rff", weights=None, offsets=None):
-        super().__init__()
-        self._setDefault(inputCol="feature_array", outputCol="rff", weights=[], offsets=[])
-        self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
-
-    @staticmethod
-    def draw(dim: int, components: int, gamma: float, seed: int) -> "RandomFourierFeatures":
-        rng = np.random.default_rng(seed)
-        w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(components, dim))
-        b = rng.uniform(0.0, 2.0 * math.pi, size=components)
-        return RandomFourierFeatures(weights=[list(map(float, r)) for r in w], offsets=list(map(float, b)))
-
-    def _transform(self, df: DataFrame) -> DataFrame:
-        w = np.asarray(self.getOrDefault("weights"), dtype=float)
-        b = np.asarray(self.getOrDefault("offsets"), dtype=float)
-        scale = math.sqrt(2.0 / max(1, len(b)))
-
-        # One matrix product per Arrow batch; as a single column expression
-        # the map would be hundreds of cosines that the optimizer inlines into
-        # every later stage.
-        @F.pandas_udf("array<double>")
-        def feature_map(x: pd.Series) -> pd.Series:
-            if len(x) == 0:
-                return pd.Series([], dtype=object)
-            m = np.vstack(x.to_numpy())
-            z = np.cos(m @ w.T + b) * scale
-            return pd.Series(list(z))
-
-        mapped = feature_map(F.col(self.getOrDefault("inputCol")))
-        return df.withColumn(self.getOrDefault("outputCol"), array_to_vector(mapped))

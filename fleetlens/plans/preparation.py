@@ -174,12 +174,17 @@ def prepare(
         spark.createDataFrame([(json.dumps(classes),)], "classes string").write.mode("overwrite").parquet(
             f"{root}/classes"
         )
+    return load_prepared(spark, profile_name, root, classes, kept)
+
+
+def load_prepared(spark: SparkSession, profile_name: str, root: str, classes: list[str] | None, kept: list[str]) -> Prepared:
+    """The sets and the preprocessor that `prepare` stored under root."""
     stored = spark.read.parquet(f"{root}/sets").withColumn("features", array_to_vector("feature_array"))
     return Prepared(
         profile=profile_name,
         train=stored.where(F.col("split") == "train"),
         test=stored.where(F.col("split") == "test"),
-        preprocessor=model,
+        preprocessor=FeatureVectorizerModel.load(f"{root}/preprocessor"),
         classes=classes,
         kept_features=kept,
         path=root,

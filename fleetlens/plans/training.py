@@ -1,9 +1,10 @@
 """Model jobs: baselines, cross-validation, random search, family choice,
 leaderboards, the multiclass sensor model, and the whole training run.
 
-Model fits of a search are independent Spark jobs; they run from a small
-thread pool, as MLlib's own ``CrossValidator(parallelism=...)`` does, so
-the cluster works on several fits at once.
+A search prepares its folds once and then fits all trials together: forests share
+their trees and support vector machines their passes over the rows. Finished stages
+are recorded by data and seed, so jobs that need the same search, refit or leaderboard
+share it, and a stopped run resumes.
 """
 
 from __future__ import annotations
@@ -19,19 +20,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens import session
+from fleetlens.operators import cleaning as cl
 from fleetlens.operators import features as fe
+from fleetlens.operators import forest, svm
 from fleetlens.operators import metrics as mt
 from fleetlens.operators import models as md
 from fleetlens.operators.smote import smote
 from fleetlens.plans import preparation as prep
+from fleetlens.plans.ledger import Ledger, fingerprint
 from fleetlens.plans.profiles import ENGINE, PROFILES, SENSORS, VEHICLE
+from fleetlens.sources.tables import read_table
 
-PARALLEL_FITS = 8
-# Training rows per partition of a search fit: small folds stay in one task,
-# so concurrent fits, not tiny tasks, keep the cores busy.
-ROWS_PER_FIT_PARTITION = 50_000
 TRIALS = 20
 FOLDS = 3
+KEEP_RUNS = 3
 FOREST_SPACES = {
     VEHICLE.name: {"n_estimators": (100, 600), "max_depth": (4, 30), "min_samples_leaf": (1, 10),
                    "min_samples_split": (2, 20)},
@@ -54,33 +56,25 @@ def save_with_preprocessor(p: prep.Prepared, model: PipelineModel, name: str) ->
     return path
 
 
-def _test_scores(p: prep.Prepared, model: PipelineModel, id_col: str) -> DataFrame:
-    scored = md.with_scores(model.transform(p.test), n_classes(p))
-    return scored.select(
-        id_col, F.col("label").cast("bigint").alias("label"), "score", F.col("prediction").cast("int")
-    )
+def classifier(path: str) -> PipelineModel:
+    """A saved model without its preprocessor, for rows that are prepared already."""
+    return PipelineModel(stages=PipelineModel.load(path).stages[1:])
+
+
+def fit_family(p: prep.Prepared, family: str, params: dict) -> PipelineModel:
+    dim = len(p.preprocessor.feature_names())
+    return md.fit(md.estimator(family, md.typed_params(params), p.train, dim, prep.SEED), p.train)
 
 
 def baseline(spark: SparkSession, data_dir: str, profile: str, kind: str) -> DataFrame:
     """Fit one baseline on the profile's train set and score its test set."""
     p = prep.prepare(spark, data_dir, profile)
-    dim = len(p.preprocessor.feature_names())
-    est = make_baseline(kind, p.train, dim, n_classes(p))
-    model = md.fit(est, p.train)
+    model = fit_family(p, kind, md.BASELINES[kind])
     save_with_preprocessor(p, model, kind)
-    return _test_scores(p, model, PROFILES[profile].id_col)
-
-
-def make_baseline(kind: str, train: DataFrame, dim: int, k: int):
-    if kind == "random_forest":
-        return md.forest(md.FOREST_BASELINE)
-    if kind == "logistic_regression":
-        return md.logistic(train.count())
-    if kind == "svm":
-        return md.kernel_svm(train, dim, n_classes=k)
-    if kind == "boosted_trees":
-        return md.boosted(n_classes=k)
-    raise ValueError(kind)
+    scored = md.with_scores(model.transform(p.test), n_classes(p))
+    return scored.select(
+        PROFILES[profile].id_col, F.col("label").cast("bigint").alias("label"), "score", F.col("prediction").cast("int")
+    )
 
 
 def random_forest_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,23 +110,20 @@ def _folded_raw(spark: SparkSession, data_dir: str, profile: str) -> DataFrame:
     return train.withColumn("label", label.cast("double"))
 
 
-def _fit_round(profile: str, train: DataFrame, held: DataFrame, seed: int = prep.SEED):
-    """One cross-validation round: features fitted on the training folds only,
-    which are then oversampled; the held-out fold is only transformed."""
+def fit_round(profile: str, train: DataFrame, held: DataFrame, seed: int = prep.SEED, keep: tuple[str, ...] = ()):
+    """Sets to learn from and to score, and the number of features. Features are fitted on the training
+    rows only, which are then oversampled; held-out rows are only transformed, and keep the columns `keep`."""
     rec = prep.RECIPES[profile]
     pr = rec.profile
     train, vec, _ = prep.fit_features(train, rec)
-    tr = vec.transform(train).select(pr.id_col, "label", "feature_array", "features")
-    te = vec.transform(held).select(pr.id_col, "label", "feature_array", "features")
+    tr = vec.transform(train).select(pr.id_col, "label", "feature_array")
+    te = vec.transform(held).select("label", "feature_array", *keep)
     if rec.oversample:
         n = len(vec.feature_names())
         wide = tr.select(pr.id_col, "label", *[F.col("feature_array")[i].alias(f"_f{i}") for i in range(n)])
         grown = smote(wide, pr.id_col, "label", [f"_f{i}" for i in range(n)], seed=seed)
-        arr = F.array(*[F.col(f"_f{i}") for i in range(n)])
-        tr = grown.select(pr.id_col, "label", arr.alias("feature_array")).withColumn(
-            "features", prep.array_to_vector("feature_array")
-        )
-    return tr, te, len(vec.feature_names())
+        tr = grown.select("label", F.array(*[F.col(f"_f{i}") for i in range(n)]).alias("feature_array"))
+    return session.cut_lineage(tr.select("label", "feature_array")), session.cut_lineage(te), len(vec.feature_names())
 
 
 @dataclass
@@ -140,144 +131,143 @@ class FoldSets:
     """Materialised cross-validation rounds of one profile."""
 
     profile: str
-    rounds: list  # (train, held_out) per fold, both with label, feature_array, features
+    rounds: list  # (train, held_out) per fold, both with label and feature_array
     n_classes: int
-    sizes: list
     dims: list  # features per round; screening may keep different ones
-    complete: list  # whether a round's training rows hold every class
 
 
 def fold_sets(spark: SparkSession, data_dir: str, profile: str, seed: int = prep.SEED) -> FoldSets:
-    """Build the three rounds once (encoders and oversampling per round) and
-    checkpoint them, so every trial of a search only fits a model."""
+    """Build the rounds once, side by side, with encoders and oversampling of their own,
+    and checkpoint them, so every trial of a search only fits a model."""
     rows = session.cut_lineage(_folded_raw(spark, data_dir, profile))
-    k = max(2, rows.select("label").distinct().count())
-    rounds, sizes, dims, complete = [], [], [], []
-    for fold in range(FOLDS):
-        tr, te, dim = _fit_round(profile, rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold), seed)
-        tr = session.cut_lineage(tr.select("label", "feature_array", "features"))
-        tr = tr.repartition(max(1, math.ceil(tr.count() / ROWS_PER_FIT_PARTITION)))
-        tr = session.cut_lineage(tr)
-        te = session.cut_lineage(te.select("label", "feature_array", "features"))
-        rounds.append((tr, te))
-        sizes.append(te.count())
-        dims.append(dim)
-        complete.append(tr.select("label").distinct().count() == k)
-    return FoldSets(profile, rounds, k, sizes, dims, complete)
-
-
-def _round_f1(make, fs: FoldSets, fold: int) -> float:
-    """F1 of one round. A setting that can't be fitted because a rare class has no
-    training row in the round scores 0; any other failure stops the search."""
-    tr, te = fs.rounds[fold]
-    try:
-        model = md.fit(make(tr, fs.dims[fold]), tr)
-    except Exception:
-        if fs.complete[fold]:
-            raise
-        return 0.0
-    scored = md.with_scores(model.transform(te), fs.n_classes).withColumn("y", F.col("label").cast("int"))
-    return float(mt.classification_metrics(scored, "y", "prediction").first()["f1"])
-
-
-def cv_scores(makers: list, fs: FoldSets) -> list[list[float]]:
-    """F1 per fold for each estimator maker; all (maker, fold) fits run
-    concurrently from a thread pool."""
-    jobs = [(i, fold) for i in range(len(makers)) for fold in range(FOLDS)]
-    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
-        f1s = list(pool.map(lambda j: _round_f1(makers[j[0]], fs, j[1]), jobs))
-    out = [[0.0] * FOLDS for _ in makers]
-    for (i, fold), f in zip(jobs, f1s):
-        out[i][fold] = f
-    return out
+    classes = max(2, rows.select("label").distinct().count())
+    with ThreadPoolExecutor(FOLDS) as pool:
+        found = pool.map(lambda k: fit_round(profile, rows.where(F.col("fold") != k), rows.where(F.col("fold") == k), seed), range(FOLDS))
+        rounds = list(found)
+    return FoldSets(profile, [(tr, te) for tr, te, _ in rounds], classes, [dim for *_, dim in rounds])
+
+
+def forest_scores(fs: FoldSets, trials: list[dict], seed: int = prep.SEED) -> list[list[float]]:
+    """F1 of each forest setting in each fold."""
+    spark = fs.rounds[0][0].sparkSession
+    return forest.search_scores(spark, [forest.search_fold(tr, te) for tr, te in fs.rounds], fs.n_classes, trials, seed)
+
+
+def svm_scores(fs: FoldSets, trials: list[dict], seed: int = prep.SEED) -> list[list[float]]:
+    """F1 of each support vector machine setting in each fold. Trials with the same kernel share its feature map."""
+
+    def of_fold(fold: int) -> list[float]:
+        (train, held), width = fs.rounds[fold], fs.dims[fold]
+        gammas = {kind: md.rbf_gamma(train, width, kind) for kind in {t["gamma"] for t in trials}}
+        kernels = [svm.Kernel(t["kernel"], *(() if t["kernel"] == "linear" else (gammas[t["gamma"]], int(t.get("degree", 3))))) for t in trials]
+        maps = list(dict.fromkeys(kernels))
+        drawn = [svm.draw_map(k, width, seed) for k in maps]
+        machines = [svm.Machine(maps.index(k), float(t["C"])) for k, t in zip(kernels, trials)]
+        counts = svm.count_predictions(held, drawn, machines, svm.fit_machines(train, drawn, machines, fs.n_classes))
+        own = [counts[counts["machine"] == i] for i in range(len(trials))]
+        return [mt.f1(*(c[x].to_numpy() for x in ("label", "predicted", "n"))) for c in own]
+
+    with ThreadPoolExecutor(FOLDS) as pool:
+        return [list(scores) for scores in zip(*pool.map(of_fold, range(len(fs.rounds))))]
 
 
 def cross_validate_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-fold F1 of the baseline forest on the vehicle training rows."""
     fs = fold_sets(spark, data_dir, VEHICLE.name)
-    folds = cv_scores([lambda tr, dim: md.forest(md.FOREST_BASELINE)], fs)[0]
-    mean = sum(folds) / len(folds)
+    folds = forest_scores(fs, [md.FOREST_BASELINE])[0]
+    sizes = [held.count() for _, held in fs.rounds]
     return spark.createDataFrame(
-        [(f, n, s, mean) for f, (n, s) in enumerate(zip(fs.sizes, folds))],
+        [(k, n, f1, sum(folds) / len(folds)) for k, (n, f1) in enumerate(zip(sizes, folds))],
         "fold int, n_rows bigint, f1 double, mean_f1 double",
     )
 
 
-def _sample(profile: str, family: str, trials: int, seed: int) -> list[dict]:
+def sampled_trials(profile: str, family: str, trials: int, seed: int = prep.SEED) -> list[dict]:
     rng = random.Random(f"{seed}:{profile}:{family}")
     if family == "random_forest":
         return [md.sample_forest_params(FOREST_SPACES[profile], rng) for _ in range(trials)]
     return [md.sample_svm_params(rng) for _ in range(trials)]
 
 
-def _maker(family: str, params: dict, k: int, seed: int):
-    if family == "random_forest":
-        return lambda tr, dim: md.forest(params, seed)
-    return lambda tr, dim: md.kernel_svm(
-        tr, dim, c=float(params["C"]), kernel=params["kernel"], gamma=params["gamma"],
-        degree=int(params.get("degree", 3)), n_classes=k, seed=seed,
-    )
+class ProfileRun:
+    """One profile's training stages over the data as they are. Each is done once and then read from the ledger."""
 
+    def __init__(self, spark: SparkSession, data_dir: str, profile: str, trials: int = TRIALS):
+        self.spark, self.data_dir, self.profile, self.trials = spark, data_dir, profile, trials
+        table = read_table(spark, data_dir, PROFILES[profile].table)
+        self.ledger = Ledger(spark, profile, f"{fingerprint(table)}-{prep.SEED}-{trials}")
 
-def search(fs: FoldSets, family: str, trials: int, seed: int = prep.SEED):
-    """Seeded random search: list of (trial, params as text, mean cv F1)."""
-    params = _sample(fs.profile, family, trials, seed)
-    scores = cv_scores([_maker(family, p, fs.n_classes, seed) for p in params], fs)
-    return [
-        (i + 1, {key: str(v) for key, v in p.items()}, sum(f) / len(f))
-        for i, (p, f) in enumerate(zip(params, scores))
-    ]
+    def prepared(self) -> prep.Prepared:
+        def work():
+            p = prep.prepare(self.spark, self.data_dir, self.profile)
+            return p.path, p.classes, p.kept_features
 
+        return prep.load_prepared(self.spark, self.profile, *self.ledger.once("prepared", work))
 
-def _best(trials) -> int:
-    """Trial number with the highest score, the earliest on ties."""
-    return max(trials, key=lambda t: (t[2], -t[0]))[0]
+    def families(self) -> dict[str, int]:
+        """The families to search, with their numbers of trials."""
+        if self.profile == SENSORS.name:
+            return dict.fromkeys(("random_forest", "svm"), max(5, math.ceil(self.trials / 2)))
+        return {"random_forest": self.trials}
 
+    def search(self, families: dict[str, int]) -> dict[str, list[tuple[dict, float]]]:
+        """Settings and mean F1 over the folds of each family's trials."""
+        sets = []
 
-def _typed_params(family: str, params: dict) -> dict:
-    if family == "random_forest":
-        return {k: (v if k == "max_features" else int(float(v))) for k, v in params.items()}
-    out = {"kernel": params["kernel"], "C": float(params["C"]), "gamma": params["gamma"]}
-    if "degree" in params:
-        out["degree"] = int(float(params["degree"]))
-    return out
+        def work(family: str, count: int):
+            sets[:] = sets or [fold_sets(self.spark, self.data_dir, self.profile)]
+            trials = sampled_trials(self.profile, family, count)
+            scores = (forest_scores if family == "random_forest" else svm_scores)(sets[0], trials)
+            return [({k: str(v) for k, v in t.items()}, sum(f) / len(f)) for t, f in zip(trials, scores)]
 
+        return {family: self.ledger.once(f"search_{family}_{n}", lambda f=family, n=n: work(f, n)) for family, n in families.items()}
 
-def refit(p: prep.Prepared, family: str, params: dict, seed: int = prep.SEED) -> PipelineModel:
-    """Fit the chosen setting on all training rows and save it with its preprocessor."""
-    dim = len(p.preprocessor.feature_names())
-    model = md.fit(_maker(family, _typed_params(family, params), n_classes(p), seed)(p.train, dim), p.train)
-    save_with_preprocessor(p, model, f"tuned_{family}")
-    return model
-
-
-def tuned(spark: SparkSession, data_dir: str, profile: str, trials: int = TRIALS):
-    """Search for a profile (forest, or forest against SVM for the sensor
-    profile), then refit the winner. Returns (trials per family, chosen
-    family, prepared sets, refitted model)."""
-    fs = fold_sets(spark, data_dir, profile)
-    if profile == SENSORS.name:
-        per_family = max(5, math.ceil(trials / 2))
-        results = {fam: search(fs, fam, per_family) for fam in ("random_forest", "svm")}
-        best = {fam: max(f for _, _, f in res) for fam, res in results.items()}
-        chosen = "random_forest" if best["random_forest"] >= best["svm"] else "svm"
-    else:
-        results = {"random_forest": search(fs, "random_forest", trials)}
-        chosen = "random_forest"
-    p = prep.prepare(spark, data_dir, profile)
-    winner = results[chosen][_best(results[chosen]) - 1][1]
-    return results, chosen, p, refit(p, chosen, winner)
+    def refit(self, family: str, trials: list) -> str:
+        """Where the best trial's model lies, fitted to all training rows and saved with its preprocessor."""
+
+        def work():
+            p, name = self.prepared(), f"tuned_{family}_{len(trials)}"
+            path = save_with_preprocessor(p, fit_family(p, family, trials[best_trial(trials)][0]), name)
+            if p.classes is not None:
+                self.spark.createDataFrame([(json.dumps(p.classes),)], "classes string").write.mode("overwrite").parquet(f"{path}_classes")
+            return path
+
+        return self.ledger.once(f"refit_{family}_{len(trials)}", work)
+
+    def tuned(self) -> tuple[dict, str, str]:
+        """All trials by family, the chosen family (the forest on ties), and where its refitted model lies."""
+        results = self.search(self.families())
+        chosen = max(results, key=lambda family: max(f1 for _, f1 in results[family]))
+        return results, chosen, self.refit(chosen, results[chosen])
+
+    def leaderboard(self) -> DataFrame:
+        """Test metrics of the tuned model and the baselines, ranked by F1 (ties by name), and appended to the history."""
+
+        def work():
+            _, family, path = self.tuned()
+            board = _board(self.prepared(), family, classifier(path)).withColumn("recorded_at", F.current_timestamp())
+            target = session.fresh_path(self.spark, "leaderboards", self.profile)
+            board.write.parquet(target)
+            history = session.output_path(self.spark, "leaderboard_history", session.dataset_tag(self.data_dir))
+            self.spark.read.parquet(target).write.mode("append").parquet(history)
+            return target
+
+        return self.spark.read.parquet(self.ledger.once("leaderboard", work)).drop("recorded_at")
+
+
+def best_trial(trials: list[tuple[dict, float]]) -> int:
+    """Position of the highest score, the earliest on ties."""
+    return max(range(len(trials)), key=lambda i: (trials[i][1], -i))
 
 
 def tune_forest(spark: SparkSession, data_dir: str, trials: int = TRIALS) -> DataFrame:
     """Random search of forest settings per profile; the best is refit and saved."""
     rows = []
     for profile in PROFILES:
-        fs = fold_sets(spark, data_dir, profile)
-        result = search(fs, "random_forest", trials)
-        best = _best(result)
-        refit(prep.prepare(spark, data_dir, profile), "random_forest", result[best - 1][1])
-        rows += [(profile, t, p, f, t == best) for t, p, f in result]
+        run = ProfileRun(spark, data_dir, profile, trials)
+        found = run.search({"random_forest": trials})["random_forest"]
+        run.refit("random_forest", found)
+        rows += [(profile, i + 1, params, f1, i == best_trial(found)) for i, (params, f1) in enumerate(found)]
     return spark.createDataFrame(
         rows, "profile_name string, trial int, params map<string,string>, cv_f1 double, best boolean"
     )
@@ -285,31 +275,28 @@ def tune_forest(spark: SparkSession, data_dir: str, trials: int = TRIALS) -> Dat
 
 def select_model_family(spark: SparkSession, data_dir: str, trials: int = TRIALS) -> DataFrame:
     """Forest against SVM for the sensor profile; the higher CV score wins, forest on ties."""
-    results, chosen, _, _ = tuned(spark, data_dir, SENSORS.name, trials)
-    rows = [(fam, len(res), max(f for _, _, f in res), fam == chosen) for fam, res in results.items()]
+    results, chosen, _ = ProfileRun(spark, data_dir, SENSORS.name, trials).tuned()
+    rows = [(family, len(found), max(f1 for _, f1 in found), family == chosen) for family, found in results.items()]
     return spark.createDataFrame(rows, "family string, n_trials int, best_cv_f1 double, chosen boolean")
 
 
 def train_sensor_multiclass(spark: SparkSession, data_dir: str, trials: int = TRIALS) -> DataFrame:
     """Multiclass maintenance-type model for the sensor profile, returning class names."""
-    _, chosen, p, model = tuned(spark, data_dir, SENSORS.name, trials)
-    spark.createDataFrame([(json.dumps(p.classes),)], "classes string").write.mode("overwrite").parquet(
-        f"{p.path}/models/tuned_{chosen}_classes"
-    )
-    scored = md.with_scores(model.transform(p.test), n_classes(p))
+    run = ProfileRun(spark, data_dir, SENSORS.name, trials)
+    p, (*_, path) = run.prepared(), run.tuned()
+    scored = md.with_scores(classifier(path).transform(p.test), 3)
     names = F.array(*[F.lit(c) for c in p.classes])
-    return scored.select(
-        "check_id",
-        F.when(F.col("label") >= 0, F.element_at(names, F.col("label").cast("int") + 1)).alias("true_class"),
-        F.element_at(names, F.col("prediction") + 1).alias("predicted_class"),
-        "class_scores",
+    # A test row may carry a class that no training row has; its name is read from the table.
+    checks = read_table(spark, data_dir, SENSORS.table).select("check_id", F.coalesce("maintenance_type", F.lit("0")).alias("true_class"))
+    return scored.join(checks, "check_id").select(
+        "check_id", "true_class", F.element_at(names, F.col("prediction") + 1).alias("predicted_class"), "class_scores"
     )
 
 
 def _metrics_row(model: PipelineModel, p: prep.Prepared) -> tuple:
     k = n_classes(p)
     scored = md.with_scores(model.transform(p.test), k).withColumn("y", F.col("label").cast("int"))
-    scored = session.cut_lineage(scored)
+    scored = session.cut_lineage(scored.select("y", "prediction", "score" if k <= 2 else "class_scores"))
     m = mt.classification_metrics(scored, "y", "prediction").first()
     if k <= 2:
         auc = mt.auc(scored, "y", "score").first()["auc"]
@@ -322,19 +309,20 @@ def _metrics_row(model: PipelineModel, p: prep.Prepared) -> tuple:
     return m["f1"], m["precision"], m["recall"], m["accuracy"], auc
 
 
-def board(spark: SparkSession, p: prep.Prepared, profile: str, family: str, tuned_model: PipelineModel) -> DataFrame:
-    """Test-set metrics of the tuned model and the four baselines, ranked by F1
-    (ties by name). A baseline that fails to fit is left out."""
-    k = n_classes(p)
-    dim = len(p.preprocessor.feature_names())
-    fitted = [("tuned_" + family, family, True, tuned_model)]
-    for kind in ("logistic_regression", "random_forest", "svm", "boosted_trees"):
+def _board(p: prep.Prepared, family: str, tuned_model: PipelineModel) -> DataFrame:
+    """The tuned model and the baselines, fitted and measured side by side. A baseline that fails to fit is left out."""
+
+    def measured(name: str) -> tuple | None:
         try:
-            fitted.append((kind, kind, False, md.fit(make_baseline(kind, p.train, dim, k), p.train)))
+            model = fit_family(p, name, md.BASELINES[name])
         except Exception:
-            continue
-    rows = [(profile, name, fam, is_tuned, *_metrics_row(model, p)) for name, fam, is_tuned, model in fitted]
-    df = spark.createDataFrame(
+            return None
+        return p.profile, name, name, False, *_metrics_row(model, p)
+
+    with ThreadPoolExecutor(len(md.BASELINES)) as pool:
+        rows = [r for r in pool.map(measured, md.BASELINES) if r]
+    rows.append((p.profile, f"tuned_{family}", family, True, *_metrics_row(tuned_model, p)))
+    df = p.train.sparkSession.createDataFrame(
         rows, "profile_name string, name string, family string, is_tuned boolean, f1 double, precision double, "
               "recall double, accuracy double, roc_auc double",
     )
@@ -342,32 +330,17 @@ def board(spark: SparkSession, p: prep.Prepared, profile: str, family: str, tune
     return df.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def leaderboard_for(spark: SparkSession, data_dir: str, profile: str, trials: int = TRIALS) -> DataFrame:
-    """The four baselines and the tuned model of a profile, scored on its test set and ranked."""
-    _, family, p, tuned_model = tuned(spark, data_dir, profile, trials)
-    return board(spark, p, profile, family, tuned_model)
-
-
 def model_leaderboard(spark: SparkSession, data_dir: str, trials: int = TRIALS) -> DataFrame:
     """Leaderboard of every profile; appended to the leaderboard history."""
-    boards = [leaderboard_for(spark, data_dir, pr, trials) for pr in PROFILES]
+    boards = [ProfileRun(spark, data_dir, profile, trials).leaderboard() for profile in PROFILES]
     out = boards[0]
-    for b in boards[1:]:
-        out = out.unionByName(b)
-    out = session.cut_lineage(out)
-    out.withColumn("recorded_at", F.current_timestamp()).write.mode("append").parquet(
-        session.output_path(spark, "leaderboard_history", session.dataset_tag(data_dir))
-    )
+    for board in boards[1:]:
+        out = out.unionByName(board)
     return out
 
 
-KEEP_RUNS = 3
-
-
 def _champion_f1(spark: SparkSession, data_dir: str) -> dict:
     """F1 of each profile's newest promoted run in the run history."""
-    from fleetlens.sources.tables import read_table
-
     runs = read_table(spark, data_dir, "model_runs")
     promoted = F.coalesce(F.col("promoted"), F.lit(False))
     rows = runs.groupBy("profile_name").agg(
@@ -382,40 +355,35 @@ def train_profiles(spark: SparkSession, data_dir: str, profiles=None, trials: in
     validate it, prepare, tune, build the leaderboard, compare with the
     champion, and publish only a strict improvement.
 
-    A failed validation ends that profile's run. Published models are added
-    to the serving registry with their manifest; only the newest runs per
-    profile stay registered, older ones are marked expired.
+    A failed validation ends that profile's run. Published models are added to the serving
+    registry; only the newest per profile stay registered, older ones are marked expired. A run over
+    data that were trained on before reads the finished stages and publishes nothing twice.
     """
-    from fleetlens.operators import cleaning as cl
     from fleetlens.plans import scoring
-    from fleetlens.sources.tables import read_table
-
-    names = list(profiles or PROFILES)
-    champions = _champion_f1(spark, data_dir)
-    run_id = session.fresh_path(spark, "runs").rsplit("/", 1)[-1]
-    tag = session.dataset_tag(data_dir)
-    out = []
-    for name in names:
-        pr = PROFILES[name]
+
+    champions, out = _champion_f1(spark, data_dir), []
+    for name in profiles or PROFILES:
+        run, pr, champion = ProfileRun(spark, data_dir, name, trials), PROFILES[name], champions.get(name)
         raw = read_table(spark, data_dir, pr.table)
-        raw.withColumn("run_id", F.lit(run_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("run_id").parquet(session.output_path(spark, "training_runs", tag, name, "dataset"))
-        check = cl.schema_check(raw.columns, pr.schema_columns, pr.ignored)
-        champion = champions.get(name)
-        if not check["passed"]:
+
+        def stored(raw=raw, name=name):
+            path = session.fresh_path(spark, "training_runs", name)
+            raw.write.parquet(path)
+            return path
+
+        run.ledger.once("dataset", stored)
+        if not cl.schema_check(raw.columns, pr.schema_columns, pr.ignored)["passed"]:
             out.append((name, False, None, champion, False, False))
             continue
-        _, family, p, model = tuned(spark, data_dir, name, trials)
-        leaderboard = board(spark, p, name, family, model)
-        leaderboard.withColumn("run_id", F.lit(run_id)).withColumn("recorded_at", F.current_timestamp()).write.mode(
-            "append"
-        ).parquet(session.output_path(spark, "leaderboard_history", tag))
-        new_f1 = leaderboard.where("is_tuned").first()["f1"]
+        new_f1 = run.leaderboard().where("is_tuned").first()["f1"]
         accepted = new_f1 is not None and new_f1 > (champion or 0.0)
         if accepted:
-            path = save_with_preprocessor(p, model, f"published_{family}")
-            scoring.register_served(spark, data_dir, name, path, promoted=True)
+            def publish(run=run, name=name):
+                *_, path = run.tuned()
+                scoring.register_served(spark, data_dir, name, path, promoted=True)
+                return path
+
+            run.ledger.once("published", publish)
         out.append((name, True, new_f1, champion, accepted, accepted))
     _expire_old_runs(spark, data_dir)
     return spark.createDataFrame(

@@ -213,7 +213,7 @@ def test_kernel_svm_multiclass_gives_calibrated_class_scores(spark):
     df = spark.createDataFrame(rows, "label double, feature_array array<double>").withColumn(
         "features", array_to_vector("feature_array")
     )
-    model = md.fit(md.kernel_svm(df, 3, n_classes=3), df)
+    model = md.fit(md.kernel_svm(df, 3), df)
     out = md.with_scores(model.transform(df), 3).collect()
     assert all(abs(sum(r["class_scores"]) - 1) < 1e-9 for r in out)
     assert sum(r["prediction"] == r["label"] for r in out) / len(out) > 0.9
