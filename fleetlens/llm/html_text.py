@@ -1,19 +1,20 @@
-"""Main text of web pages: every block of the container that holds the article.
+"""Main text of web pages by a vote on where a host keeps its articles.
 
 Each page is cut into blocks of text, each with the path of its containers:
 tags with their classes, digits left out so that `div.post-17` and
-`div.post-18` are one path. The article's container is the lowest one with the
-title and nearly all of the page's text outside links, so sections, lists and
-tables beside each other stay together. What the pages of a host repeat word
-for word, such as a legal notice, is found in Spark and doesn't count as text
-that the container must hold.
+`div.post-18` are one path. A container scores high on a page if it holds much of
+the article's text and little else. Spark sums the scores of each path over the
+pages of a host. A page's text is then taken from the best path of its host that
+the page has, or from a container around it if some of the article lies outside,
+so sections, lists, leads and closing lines stay together. What the pages of a host
+repeat word for word, such as a legal notice, doesn't count as text of the article.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from html import unescape
 from typing import NamedTuple
 from zlib import crc32
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens import session
-from fleetlens.llm.common import over_batches, small_side
+from fleetlens.llm.common import BROADCAST_ROWS, over_batches
 from fleetlens.sources.tables import read_table
 
 TOKEN = re.compile(
@@ -58,9 +59,11 @@ PLAIN_WORDS = frozenset(
 )
 WORD = re.compile(r"[a-z]+")
 MAIN, ARTICLE = (re.compile(rf"(?:^|(?<=>)){tag}(?:\.[^>]*)?(?=>|$)") for tag in ("main", "article"))
-#: The share of the text outside links that the article's container holds at least.
-NEARLY_ALL = 0.95
 REPEATED_PAGES = 3
+#: A path needs the votes of so many pages of its host, and of this share of them; other pages go by their own scores.
+VOTING_PAGES, VOTING_SHARE = 2, 0.01
+#: Pages of a host are spread over so many keys when they are joined with its votes.
+SHARES = 16
 
 #: Container path, text, characters inside links, and whether it is a first-level heading.
 Block = tuple[str, str, int, bool]
@@ -176,41 +179,59 @@ def is_under(path: str, container: str) -> bool:
     return not container or f"{path}>".startswith(f"{container}>")
 
 
-def article_path(blocks: list[Block], repeated: Collection[str] = ()) -> str:
-    """The lowest container with the title and nearly all text outside links; "" stands for the whole page.
+def _article_blocks(blocks: list[Block], repeated: Collection[str]) -> tuple[list[tuple[str, float, bool]], re.Pattern | None]:
+    """Path, size and title mark of the blocks that an article's container must hold, and the element they are in, if any.
 
     Text in `repeated` containers doesn't count, nor does text outside the main
-    or article elements, unless it is the larger part of the page. The result is
-    never a part of such an element.
+    or article elements, unless it is the larger part of the page.
     """
     text = _text_outside_links(blocks)
     own = [found for found in text if found[0] not in repeated]
     text = own if 2 * _amount(own) >= _amount(text) else text
-    title = next((path for path, _, is_title in text if is_title), None)
-    element = None
     for pattern in (MAIN, ARTICLE):
         inside = [found for found in text if pattern.search(found[0])]
         if inside and 2 * _amount(inside) >= _amount(text):
-            text, element = inside, pattern
-            break
+            titles = [found for found in text if found[2] and found not in inside]
+            return inside + titles[: not any(title for *_, title in inside)], pattern
+    return text, None
+
+
+def _held(sizes: list[tuple[str, float]]) -> Counter:
     held = Counter()
-    for path, size, _ in text:
+    for path, size in sizes:
         while path:
             held[path] += size
             path = path.rpartition(">")[0]
-    least = NEARLY_ALL * _amount(text)
-    container = max((path for path, size in held.items() if size >= least), key=len, default="")
+    return held
+
+
+def container_scores(blocks: list[Block], repeated: Collection[str] = ()) -> dict[str, float]:
+    """The share of the article's text that each container holds, times the share of its own text that this is."""
+    text, element = _article_blocks(blocks, repeated)
+    held, whole = _held([(path, size) for path, size, _ in text]), _held([(path, len(text)) for path, text, *_ in blocks])
+    total = _amount(text)
+    return {path: size / total * size / whole[path] for path, size in held.items() if size and (not element or element.search(path))}
+
+
+def article_path(blocks: list[Block], repeated: Collection[str] = (), votes: Mapping[str, float] = {}) -> str:
+    """The container with most votes, or around it the lowest that holds all of the article; "" stands for the whole page.
+
+    Without votes for any of its containers, a page goes by its own scores. The result is never a part of a main or article element.
+    """
+    text, element = _article_blocks(blocks, repeated)
+    scores = container_scores(blocks, repeated)
+    container = max(scores, key=lambda path: (votes.get(path, 0), scores[path], len(path)), default="")
     if element and (outermost := element.search(container)):
         container = container[: outermost.end()]
-    while title is not None and not is_under(title, container):
+    while not all(is_under(path, container) for path, *_ in text):
         container = container.rpartition(">")[0]
     return container
 
 
-def article_text(html: str | None, repeated: Collection[str] = ()) -> str:
+def article_text(html: str | None, repeated: Collection[str] = (), votes: Mapping[str, float] = {}) -> str:
     """All blocks of the container that holds the page's article."""
     blocks = page_blocks(html)
-    container = article_path(blocks, repeated)
+    container = article_path(blocks, repeated, votes)
     return "\n".join(text for path, text, _, _ in blocks if is_under(path, container))
 
 
@@ -231,7 +252,39 @@ def repeated_containers(pages: DataFrame) -> DataFrame:
 
     found = pages.mapInPandas(digests, "host string, path string, n long, low long, high long").groupBy("host", "path")
     found = found.agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
-    return found.where(f"n >= {REPEATED_PAGES} and low = high").groupBy("host").agg(F.collect_list("path").alias("repeated"))
+    return found.where(f"n >= {REPEATED_PAGES} and low = high").select("host", F.col("path").alias("repeated"))
+
+
+def voted_paths(pages: DataFrame) -> DataFrame:
+    """The containers that pages of each host vote for, from pages with host, html and repeated: host, path, score."""
+
+    def vote(batches):
+        for batch in batches:
+            scores, voters = Counter(), Counter()
+            for host, html, repeated in zip(batch["host"], batch["html"], batch["repeated"]):
+                for path, score in container_scores(page_blocks(html), () if repeated is None else set(repeated)).items():
+                    scores[host, path] += score
+                    voters[host, path] += 1
+                voters[host, ""] += 1
+            yield pd.DataFrame([(*key, scores[key], n) for key, n in voters.items()], columns=["host", "path", "score", "pages"])
+
+    votes = pages.mapInPandas(vote, "host string, path string, score double, pages long").groupBy("host", "path")
+    votes = session.cut_lineage(votes.agg(F.sum("score").alias("score"), F.sum("pages").alias("pages")))
+    sizes = votes.where("path = ''").select("host", F.greatest(F.lit(VOTING_PAGES), F.col("pages") * VOTING_SHARE).alias("least"))
+    return votes.where("path != ''").join(sizes, "host").where("pages >= least").select("host", "path", "score")
+
+
+def _with_host(pages: DataFrame, found: DataFrame, *columns: str) -> DataFrame:
+    """pages with the rows (host, ...) found for their host in one map or list.
+
+    A few found rows are broadcast. More are joined by host and share, so that no host's pages meet in one task.
+    """
+    small = found.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    lists = found.groupBy("host").agg(*(F.collect_list(c).alias(c) for c in columns))
+    if small:
+        return pages.join(F.broadcast(lists), "host", "left")
+    shares = lists.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)).cast("array<long>")))
+    return pages.withColumn("share", F.pmod(F.monotonically_increasing_id(), F.lit(SHARES))).join(shares, ["host", "share"], "left").drop("share")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -242,13 +295,17 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit(""))).alias("host")
     hosted = pages.select(F.col("page_id").cast("long"), "url", "html", host)
-    repeated = repeated_containers(hosted.select("host", "html"))
+    repeated = session.cut_lineage(repeated_containers(hosted.select("host", "html")))
+    votes = session.cut_lineage(voted_paths(_with_host(hosted.select("host", "html"), repeated, "repeated")))
 
     def run(batch: pd.DataFrame) -> pd.DataFrame:
-        texts = [article_text(html, () if paths is None else set(paths)) for html, paths in zip(batch["html"], batch["repeated"])]
+        texts = [
+            article_text(html, () if known is None else set(known), {} if paths is None else dict(zip(paths, scores)))
+            for html, known, paths, scores in zip(batch["html"], batch["repeated"], batch["path"], batch["score"])
+        ]
         return pd.DataFrame({"page_id": batch["page_id"].astype("Int64"), "url": batch["url"], "text": texts})
 
-    joined = hosted.join(small_side(session.cut_lineage(repeated)), "host", "left").select("page_id", "url", "html", "repeated")
+    joined = _with_host(_with_host(hosted, repeated, "repeated"), votes, "path", "score").drop("host")
     return joined.mapInPandas(over_batches(run), "page_id long, url string, text string")
 
 

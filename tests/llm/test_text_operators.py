@@ -132,6 +132,31 @@ def test_pages_of_a_host_share_their_layout(spark):
     assert found == {i: f"{i} {LONG}".strip() for i in range(5)} | {5: f"{LONG.strip()}\ncell"}
 
 
+def test_short_parts_around_the_body_are_kept():
+    page = f"<body><div class=lead>In short.</div><div class=body><p>{LONG * 30}</p></div><p>The end.</p><div class=menu>Home</div>"
+    assert html_text.article_text(page).split("\n") == ["In short.", (LONG * 30).strip(), "The end."]
+
+
+def test_pages_follow_the_vote_of_their_host(spark):
+    """Most pages need the outer container; a page whose text fits into a part of it is taken from there as well."""
+    whole = "<body><div class=story><div class=top>{0} {1}</div><div class=rest><p>{0}</p></div><ul><li><a href=x>Source {0}</a></ul></div>"
+    part = "<body><div class=story><div class=rest><p>alone {1}</p></div><ul><li><a href=x>Source alone</a></ul></div>"
+    html = [whole.format(i, LONG) for i in range(5)] + [part.format(0, LONG)]
+    pages = spark.createDataFrame([(i, f"https://v.example/{i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in html_text.extract_text(pages).collect()}
+    assert found[5] == f"alone {LONG.strip()}\nSource alone" != html_text.article_text(html[5])
+    assert found[1] == f"1 {LONG.strip()}\n1\nSource 1"
+
+
+def test_many_hosts_are_joined_in_shares(spark, monkeypatch):
+    monkeypatch.setattr(html_text, "BROADCAST_ROWS", 0)
+    pages = spark.createDataFrame(
+        [(i, f"https://h{i % 3}.example/", f"<body><div class=a>{i} {LONG}</div><div class=b>Same.</div>") for i in range(40)],
+        "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in html_text.extract_text(pages).collect()}
+    assert found == {i: f"{i} {LONG.strip()}" for i in range(40)}
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>ü" + "x" * 1200
     rows = [(1, "u:1", long), (2, "u:2", long), (9, "u:9", long), (3, "u:3", "short"), (4, "u:4", "short"), (5, None, None), (None, "u", long)]
