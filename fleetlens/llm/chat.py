@@ -31,6 +31,20 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])\\(\\*)" + CONTROL_REST, r"$1$2$3")
 
 
+def _cut_circles(messages: DataFrame, stuck: DataFrame, rounds: int) -> DataFrame:
+    """messages in which the smallest message of each circle answers none. stuck: the messages in circles or below them."""
+    links = messages.join(stuck, "message_id").select("message_id", F.col("parent_id").alias("above"), F.col("parent_id").alias("least"))
+    for _ in range(rounds):
+        further = links.select(F.col("message_id").alias("above"), F.col("above").alias("next"), F.col("least").alias("other"))
+        links = session.cut_lineage(links.join(further, "above").select(
+            "message_id", F.col("next").alias("above"), F.least("least", "other").alias("least")
+        ))
+    # Only a message in a circle comes upon itself.
+    roots = links.where("least = message_id").select("message_id", F.lit(True).alias("is_root"))
+    parent = F.when(F.col("is_root").isNull(), F.col("parent_id"))
+    return session.cut_lineage(messages.join(roots, "message_id", "left").withColumn("parent_id", parent).drop("is_root"))
+
+
 def _branches(messages: DataFrame, keep: int) -> DataFrame:
     """tree_id, leaf, node and distance (from the leaf) of every message on the `keep` best branches of each tree."""
     known = messages.select(F.col("message_id").alias("above"))
@@ -41,12 +55,14 @@ def _branches(messages: DataFrame, keep: int) -> DataFrame:
     )
     leaves = step.join(step.select(F.col("above").alias("message_id")).distinct(), "message_id", "left_anti")
     leaves = leaves.select("message_id")
-    steps = []
+    steps, most = [], step.count().bit_length() + 1
     while True:
         steps.append(step)
         below = step.where("above is not null")
         if below.isEmpty():
             break
+        if len(steps) > most:  # steps are longer than any path by now: these messages answer each other in a circle
+            return _branches(_cut_circles(messages, below.select("message_id"), most), keep)
         further = step.select(F.col("message_id").alias("above"), F.col("above").alias("next"), F.col("score").alias("more"))
         moved = below.join(further, "above").select(
             "tree_id", "message_id", F.col("next").alias("above"), (F.col("score") + F.col("more")).alias("score")
@@ -67,7 +83,8 @@ def format_branches(messages: DataFrame, keep: int = 1) -> DataFrame:
 
     messages: tree_id, message_id (unique, never null), parent_id (null for a
     root), role, text, score. Null roles and texts are empty, null scores 0. The
-    loss spans cover the texts of assistant turns, in characters from 0. Other
+    loss spans cover the texts of assistant turns, in characters from 0. Of messages that
+    answer each other in a circle, the smallest message_id counts as a root. Other
     columns are ignored; no messages give no rows.
     """
     said = messages.select(

@@ -1,8 +1,9 @@
 """Benchmark passages in training documents, also edited ones.
 
-Rare word n-grams of the test items are the seeds. How rare an n-gram is, is
+Rare word n-grams of the test items are the seeds. They leave out a word, so that an
+item in which every fourth word was changed still has some. How rare an n-gram is, is
 counted over all documents, and judged against the n-grams around it in its item,
-so an item or excerpt that many documents hold keeps its seeds. A document that shares a seed
+so an item or excerpt that many documents hold keeps its seeds. A document that shares seeds
 with an item is aligned with it around that place by the Smith-Waterman
 algorithm over words, which allows for changed, added and missing words. The
 score is the alignment's value over that of a full copy. A long excerpt counts as
@@ -15,6 +16,7 @@ every task however large the benchmark is.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from functools import reduce
 from itertools import repeat
@@ -27,7 +29,11 @@ from pyspark.sql import functions as F
 from fleetlens.sources.tables import read_table
 
 WORD = re.compile(r"\w+")
-SEED_WORDS = 4
+#: The words of a seed, counted from its first; it spans SEED_WORDS words.
+SEED_PATTERN = (0, 1, 3)
+SEED_WORDS = SEED_PATTERN[-1] + 1
+#: Seeds that an item of at least LONG_ITEM words must share with a place; shorter ones need one.
+SHARED_SEEDS, LONG_ITEM = 2, 12
 #: An n-gram is rare if it is in no more documents than this, or than twice the median of the n-grams around it.
 RARE_DOCUMENTS = 10
 #: An excerpt of so many words is a find by itself.
@@ -43,13 +49,13 @@ def words_of(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
 
 
-def ngram_codes(ids: np.ndarray, size: int = SEED_WORDS) -> np.ndarray:
-    """A 64-bit code of each run of `size` word numbers; 0 for runs with an unknown word (-1)."""
-    n = len(ids) - size + 1
+def ngram_codes(ids: np.ndarray) -> np.ndarray:
+    """A 64-bit code of the seed that begins at each word number; 0 for seeds with an unknown word (-1)."""
+    n = len(ids) - SEED_WORDS + 1
     if n < 1:
         return np.empty(0, dtype=np.uint64)
     code, known = np.zeros(n, dtype=np.uint64), np.ones(n, dtype=bool)
-    for i in range(size):
+    for i in SEED_PATTERN:
         part = ids[i : i + n]
         known &= part >= 0
         code = (code ^ part.astype(np.uint64)) * MIX
@@ -144,24 +150,29 @@ def find_items(text: str | None, seeds: Items, min_score: float) -> list[tuple[i
     """(item_id, score, first word, word after the last) of the best place of each item found in a text."""
     ids = seeds.number(words_of(text))
     at, place = seeds.hits(ids)
-    starts: dict[int, set[int]] = {}
+    starts: dict[int, Counter[int]] = {}
     for position, first in zip(at.tolist(), place.tolist()):
         code = seeds.codes[first]
         while first < len(seeds.codes) and seeds.codes[first] == code:  # every item with this seed
-            starts.setdefault(int(seeds.owners[first]), set()).add(position - int(seeds.offsets[first]))
+            starts.setdefault(int(seeds.owners[first]), Counter())[position - int(seeds.offsets[first])] += 1
             first += 1
     found = []
     for owner, begins in starts.items():
         item = seeds.words[owner]
-        slack, windows = len(item) // 3 + SEED_WORDS, []
+        slack, windows, needed = len(item) // 3 + SEED_WORDS, [], SHARED_SEEDS if len(item) >= LONG_ITEM else 1
+        if begins.total() < needed:
+            continue
         for begin in sorted(begins):
             low, high = max(0, begin - slack), begin + len(item) + slack
             if windows and low <= windows[-1][1]:
                 windows[-1][1] = high
+                windows[-1][2] += begins[begin]
             else:
-                windows.append([low, high])
+                windows.append([low, high, begins[begin]])
         places = []
-        for low, high in windows:
+        for low, high, shared in windows:
+            if shared < needed:
+                continue
             score, end = align(item, ids[low:high])
             if score >= min_score * MATCH * min(len(item), EXCERPT_WORDS):
                 _, length = align(item[::-1], ids[low : low + end][::-1])

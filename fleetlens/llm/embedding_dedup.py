@@ -121,6 +121,7 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.93) -> Data
     in double precision. Null or empty vectors, zero vectors, vectors with null or
     non-finite parts, and rows without a label or id link with nothing, nor do
     vectors of different lengths. Equal vectors are compared once and all counted.
+    Rows that repeat an id under other vectors or labels are linked each by its own.
     """
     vector = F.col("embedding").cast("array<double>")
     sound = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
@@ -129,7 +130,8 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.93) -> Data
     ).alias("sound"))
     reps = session.cut_lineage(
         rows.where("sound").groupBy("label", F.col("embedding").alias("vector"))
-        .agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies")).select("rep", "label", "copies", "vector")
+        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+        .select(F.monotonically_increasing_id().alias("rep"), "first_id", "label", "copies", "vector")
     )
     kind = reps.schema["label"].dataType.simpleString()
     placed = session.cut_lineage(_chunks(reps.select("rep", "label", "vector").mapInPandas(
@@ -154,10 +156,10 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.93) -> Data
     ))
     components = connected_components(found.select("rep", "linked_to"))
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
-    classes = (
-        reps.join(links, "rep", "left").join(components.withColumnRenamed("node", "rep"), "rep", "left")
-        .select(F.col("label").alias("of_label"), "vector", F.coalesce("links", F.lit(0)).alias("links"), "copies",
-                F.coalesce("component", "rep").alias("component"))
+    placed = reps.join(components.withColumnRenamed("node", "rep"), "rep", "left").withColumn("group", F.coalesce("component", "rep"))
+    named = placed.groupBy("group").agg(F.min("first_id").alias("component"))
+    classes = placed.drop("component").join(named, "group").join(links, "rep", "left").select(
+        F.col("label").alias("of_label"), "vector", F.coalesce("links", F.lit(0)).alias("links"), "copies", "component"
     )
     out = rows.join(classes, F.expr("sound and label = of_label and embedding = vector"), "left").select(
         "vec_id",

@@ -14,6 +14,7 @@ the hash show in which range the budget ends, and only that range is sorted.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -53,13 +54,20 @@ def _shares(nodes: DataFrame, parent: list[str]) -> DataFrame:
 
 
 def leaf_budgets(leaves: DataFrame, budget: float, max_epochs: int, weights: Mapping[str, Mapping[str, float]]) -> DataFrame:
-    """Tokens for each leaf. leaves: a column for each level, and tokens; nodes without a weight weigh 1."""
-    capacity = F.sum(F.col("tokens") * float(max_epochs)).alias("capacity")
+    """Tokens for each leaf. leaves: a column for each level, and tokens; nodes without a weight weigh 1, and a weight of 0 means no tokens."""
+
+    def weight(level: str) -> Column:
+        table = F.create_map(*(F.lit(x) for pair in (weights.get(level) or {"": 1.0}).items() for x in pair))
+        return F.coalesce(F.element_at(table, F.col(level)).cast("double"), F.lit(1.0))
+
+    wanted = reduce(Column.__and__, [weight(level) > 0 for level in LEVELS])
+    capacity = F.sum(F.when(wanted, F.col("tokens") * float(max_epochs)).otherwise(0.0)).alias("capacity")
     above = None
     for depth, level in enumerate(LEVELS, 1):
         path = list(LEVELS[:depth])
-        table = F.create_map(*(F.lit(x) for pair in weights.get(level, {"": 1.0}).items() for x in pair))
-        nodes = leaves.groupBy(*path).agg(capacity).withColumn("weight", F.coalesce(F.element_at(table, F.col(level)), F.lit(1.0)))
+        nodes = leaves.groupBy(*path).agg(capacity)
+        # Groups left out have no capacity, so any weight above 0 gives them nothing.
+        nodes = nodes.withColumn("weight", F.when(weight(level) > 0, weight(level)).otherwise(1.0))
         nodes = nodes.withColumn("name", F.col(level))
         nodes = nodes.withColumn("given", F.lit(float(budget))) if above is None else nodes.join(above, path[:-1])
         above = _shares(nodes, path[:-1]).select(*path, F.col("budget").alias("given"))
@@ -68,7 +76,7 @@ def leaf_budgets(leaves: DataFrame, budget: float, max_epochs: int, weights: Map
 
 def _order(epoch: Column, seed: int) -> Column:
     """A document's place in an epoch: the hash without its sign."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), epoch, F.col("doc_id")), 1)
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), epoch, F.col("doc_id"), F.col("text_hash")), 1)
 
 
 def _cutoffs(rows: DataFrame, plan: DataFrame, seed: int, bits: int) -> DataFrame:
@@ -92,12 +100,13 @@ def mix_documents(
     """docs with domain, tokens and epoch (from 1): one row for each time a document is taken.
 
     docs: doc_id, text, lang, source. The budget is `budget_share` of all tokens.
-    A prefix never exceeds its leaf's budget, and rows with one id stay together.
-    Null languages and sources are a group named "". Columns of docs named domain, tokens or epoch are replaced.
+    A prefix never exceeds its leaf's budget, and rows with equal id and text stay together.
+    Null languages and sources are a group named "". A weight of 0 leaves a group out.
+    Columns of docs named domain, tokens or epoch are replaced, and one named text_hash is dropped.
     """
-    docs = docs.drop("domain", "tokens", "epoch")
+    docs = docs.drop("domain", "tokens", "epoch").withColumn("text_hash", F.xxhash64("text"))
     leaf = [length_domain(F.length(F.coalesce("text", F.lit("")))).alias("domain"), *(F.coalesce(c, F.lit("")).alias(c) for c in LEVELS[1:])]
-    rows = session.cut_lineage(docs.select("doc_id", *leaf, token_count(F.col("text")).alias("tokens")))
+    rows = session.cut_lineage(docs.select("doc_id", "text_hash", *leaf, token_count(F.col("text")).alias("tokens")))
     leaves = rows.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("n"))
     total = leaves.agg(F.sum("tokens"), F.sum("n")).first()
     bits = max(MIN_RANGE_BITS, ((total[1] or 0) // RANGE_ROWS).bit_length())
@@ -113,7 +122,7 @@ def mix_documents(
     taken = F.col("epochs") + (_order(F.col("epochs"), seed) < F.col("cutoff")).cast("int")
     joined = docs.join(small_side(plan), same).withColumn("times", taken).where("times > 0")
     mixed = joined.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("times"))))
-    return mixed.select(*docs.columns, F.col("leaf_domain").alias("domain"), token_count(F.col("text")).alias("tokens"), "epoch")
+    return mixed.select(*(c for c in docs.columns if c != "text_hash"), F.col("leaf_domain").alias("domain"), token_count(F.col("text")).alias("tokens"), "epoch")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

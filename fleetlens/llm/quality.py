@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import bounded_sample, id_fold
+from fleetlens.llm.common import bounded_sample, id_fold, over_batches
 from fleetlens.sources.tables import read_table
 
 BUCKETS = 1 << 17
@@ -55,12 +55,11 @@ def document_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return buckets, (counts / max(1, counts.sum())).astype(np.float32)
 
 
-def train(texts: list[str | None], labels: list[int], *, epochs: int = 4, rate: float = 0.5, seed: int = 5) -> tuple[np.ndarray, float]:
-    """Each bucket's pull towards class 1, and the bias, by stochastic gradient descent."""
+def train(docs: list[tuple[np.ndarray, np.ndarray]], labels: list[int], *, epochs: int = 4, rate: float = 0.5, seed: int = 5) -> tuple[np.ndarray, float]:
+    """Each bucket's pull towards class 1, and the bias, by stochastic gradient descent over the documents' features."""
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (BUCKETS, DIMENSIONS)).astype(np.float32)
     output, bias = np.zeros((2, DIMENSIONS), dtype=np.float32), np.zeros(2, dtype=np.float32)
-    docs = [document_features(t) for t in texts]
     steps, done = epochs * len(docs), 0
     for _ in range(epochs):
         for i in rng.permutation(len(docs)):
@@ -90,12 +89,20 @@ def fit_quality(docs: DataFrame, labels: DataFrame, *, sample_rows: int = 6000)
     picked = F.broadcast(bounded_sample(known, "doc_id", sample_rows))  # sample_rows bounds it
     sample = docs.select("doc_id", "text").join(picked, "doc_id")
 
+    def reduce_text(batch: pd.DataFrame) -> pd.DataFrame:
+        found = [document_features(text) for text in batch["text"]]
+        return batch[["doc_id", "label"]].assign(buckets=[b.tobytes() for b, _ in found], shares=[s.tobytes() for _, s in found])
+
     def run(batches):
-        rows = pd.concat([pd.DataFrame({"doc_id": [], "text": [], "label": []}), *batches]).sort_values(["doc_id", "text"])
-        pull, bias = train(list(rows["text"]), list(rows["label"]))
+        rows = pd.concat([pd.DataFrame({"doc_id": [], "label": [], "buckets": [], "shares": []}), *batches])
+        rows = rows.sort_values(["doc_id", "buckets", "shares"])
+        docs = [(np.frombuffer(b, np.int64), np.frombuffer(s, np.float32)) for b, s in zip(rows["buckets"], rows["shares"])]
+        pull, bias = train(docs, list(rows["label"]))
         yield pd.DataFrame({"pull": [pull.astype("<f4").tobytes()], "bias": [bias]})
 
-    model = sample.repartition(1).mapInPandas(run, "pull binary, bias double").first()
+    # A document leaves at most one number for each bucket, however long its text is.
+    reduced = sample.mapInPandas(over_batches(reduce_text), "doc_id long, label long, buckets binary, shares binary")
+    model = reduced.repartition(1).mapInPandas(run, "pull binary, bias double").first()
     return (np.frombuffer(model["pull"], "<f4"), model["bias"]) if model else (np.zeros(BUCKETS, np.float32), 0.0)
 
 

@@ -17,8 +17,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -91,10 +93,11 @@ def find_stems(automaton: ahocorasick.Automaton, words: list[str]) -> list[tuple
     if not len(automaton):
         return []
     found = [(end - size + 1, end, weight, key) for end, (size, weight, key) in automaton.iter(f" {' '.join(words)} ")]
-    spared = [(start, end) for start, end, weight, _ in found if weight is None]
+    spared = sorted((start, end) for start, end, weight, _ in found if weight is None)
+    starts, ends = [start for start, _ in spared], list(accumulate((end for _, end in spared), max))
     return [
         (start, weight, key) for start, end, weight, key in found
-        if weight is not None and not any(a <= start and end <= b for a, b in spared)
+        if weight is not None and not ((before := bisect_right(starts, start)) and end <= ends[before - 1])
     ]
 
 
@@ -181,6 +184,10 @@ def fit_lexicon(
     least = max(min_documents, math.ceil(0.004 * size[1]))
     counted = sample.mapInPandas(_count_stems, "stem string, toxic long, clean long").groupBy("stem")
     counted = counted.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    for r in counted.where(F.col("stem").isin(list(seed_terms)) & (F.col("clean") >= min_documents)).collect():
+        odds = float(_log_odds(r["toxic"], r["clean"], size[1], size[0]))
+        lexicon.weights[r["stem"]] = min(SEED_WEIGHT, max(0.0, odds))  # labels outweigh what is built in
+    lexicon.weights = {stem: weight for stem, weight in lexicon.weights.items() if weight > 0}
     rare = F.col("clean") / size[0] <= 0.05 * F.col("toxic") / size[1]
     top = _candidates(counted.where((F.col("toxic") >= least) & rare).toPandas(), candidates).reset_index(drop=True)
     place = {stem: i for i, stem in enumerate(top["stem"])}

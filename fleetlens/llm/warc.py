@@ -123,9 +123,11 @@ def train_dictionary(pages: DataFrame, *, sample_rows: int = 2000, dictionary_by
         return b""
 
 
-def write_archives(pages: DataFrame, path: str, *, level: int = 3) -> None:
+def write_archives(pages: DataFrame, path: str, *, level: int = 3, archive_bytes: int = 2**26) -> None:
     """Write pages (page_id, url, html) as archive files under the new folder `path`.
 
+    A file ends with the record that brings it to archive_bytes.
+
     A null html is an empty payload. Other columns are ignored. Without pages no file holds a record.
     """
     dictionary = train_dictionary(pages)
@@ -134,21 +136,24 @@ def write_archives(pages: DataFrame, path: str, *, level: int = 3) -> None:
     def run(batches):
         shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         compressor = zstandard.ZstdCompressor(level=level, dict_data=shared, write_checksum=True)
-        first = True
+        records, size = [], 0
         for batch in batches:
             ids, targets = batch["page_id"].astype("Int64"), batch["response_id"].astype("Int64")
-            records = [frame] if first else []
             for page_id, url, html, digest, refers_to, revisit in zip(
                 ids, batch["url"], batch["html"], batch["payload_digest"], targets, batch["revisit"]
             ):
                 page_id, refers_to = (None if x is pd.NA else x for x in (page_id, refers_to))
                 payload = (html or "").encode()
                 records.append(compressor.compress(build_record(page_id, url, payload, digest, refers_to, revisit)))
-            first = False
-            yield pd.DataFrame({"frame": records})
-
-    frames = assign_roles(pages).mapInPandas(run, "frame binary")
-    frames.select(F.col("frame").cast("string").alias("value")).write.option("lineSep", EMPTY_FRAME).text(path)
+                size += len(records[-1])
+                if size >= archive_bytes:
+                    yield pd.DataFrame({"archive": [b"".join([frame, *records])]})
+                    records, size = [], 0
+        if records:
+            yield pd.DataFrame({"archive": [b"".join([frame, *records])]})
+
+    archives = assign_roles(pages).mapInPandas(run, "archive binary").select(F.col("archive").cast("string").alias("value"))
+    archives.write.option("lineSep", EMPTY_FRAME).option("maxRecordsPerFile", 1).text(path)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
