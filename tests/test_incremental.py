@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.plans import preparation, vin
+from fleetlens.plans import history, preparation, vin
 from fleetlens.plans.profiles import ENGINE, VEHICLE, VEHICLE_COLUMNS
 from fleetlens.sources.tables import read_table
 from fleetlens.streaming import jobs
@@ -58,7 +58,54 @@ def test_decodes_merge_in_any_batching(spark, odd, tmp_path):
     assert merged.exceptAll(once).count() == 0 and once.exceptAll(merged).count() == 0
     assert merged.agg(F.sum("n_decodes")).first()[0] == decodes.count()
     # The third merge brought nothing new, so the ledger holds each distinct row once.
-    assert spark.read.parquet(str(tmp_path / "parts")).count() == decodes.distinct().count()
+    assert spark.read.parquet(str(tmp_path / "parts" / "ledger")).count() == decodes.distinct().count()
+
+
+def _files(folder) -> dict[str, float]:
+    return {str(p): p.stat().st_mtime_ns for p in folder.rglob("part-*")}
+
+
+def test_a_merge_rewrites_only_its_own_folder(spark, odd, tmp_path):
+    decodes = read_table(spark, odd, "vin_decodes")
+    vin.merge_decodes(spark, decodes, str(tmp_path))
+    before = _files(tmp_path)
+    newer = decodes.where("VIN is not null").limit(1).withColumns({"decoded_at": F.lit("2030-01-01").cast("timestamp"), "Make": F.lit("NEW")})
+    row = newer.first()
+    merged = vin.merge_decodes(spark, newer, str(tmp_path)).where(F.col("VIN") == row["VIN"]).first()
+    changed = {p.split("bucket=")[1].split("/")[0] for p in _files(tmp_path).items() - before.items() for p in p[:1]}
+    assert merged["Make"] == "NEW" and len(changed) == 1
+
+
+def test_a_days_files_stay_few_over_many_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "BATCHES_TOGETHER", 5)
+    entries = spark.createDataFrame([_entry(i, 0, 0.5) for i in range(80)], LOG).withColumn("day", F.to_date("ts")).coalesce(1)
+    for epoch in range(10):
+        new = jobs._store_new(spark, entries.where(f"log_id between {epoch} and {epoch + 1}"), str(tmp_path / "ids"), epoch)
+        assert new.count() == (1 if epoch else 2)
+    assert len(_files(tmp_path)) == 2 and jobs._store_new(spark, entries.where("log_id < 10"), str(tmp_path / "ids"), 10).count() == 0
+
+
+def test_a_copy_that_arrives_days_later_gives_no_second_alert(spark, sf001, tmp_path):
+    schema = read_table(spark, sf001, "engine_telemetry").schema
+    hot = {"reading_id": 1, "unit_id": 7, "read_at": datetime(2025, 1, 6, 12), "coolant_temp": 400.0, "engine_rpm": 700}
+    for day in (6, 9):
+        row = hot | {"received_at": datetime(2025, 1, day, 13)}
+        spark.createDataFrame([tuple(row.get(c) for c in schema.names)], schema).write.mode("append").parquet(str(tmp_path / "in"))
+        found = jobs.sensor_alerts(spark, str(tmp_path / "in"), schema, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert [(r["reading_id"], r["received_at"].day) for r in found.collect()] == [(1, 6)]
+
+
+def test_expired_models_are_archived_once(spark, tmp_path):
+    for run in (1, 2):
+        (tmp_path / f"model{run}" / "stages").mkdir(parents=True)
+        (tmp_path / f"model{run}" / "stages" / "part").write_text(f"model {run}")
+    runs = [(1, f"file://{tmp_path}/model1"), (2, f"file://{tmp_path}/model2"), (3, f"file://{tmp_path}/gone"), (4, "store://models/4"), (5, None)]
+    table = spark.createDataFrame(runs, "run_id long, model_uri string")
+    archive = tmp_path / "archive"
+    assert history.archive_models(spark, table.where("run_id != 2"), str(archive)) == 1
+    assert (archive / "1" / "stages" / "part").read_text() == "model 1" and (tmp_path / "model1" / "stages" / "part").exists()
+    assert history.archive_models(spark, table.where("run_id != 2"), str(archive)) == 0
+    assert {p.name for p in archive.iterdir() if not p.name.startswith(".")} == {"1"}
 
 
 def test_training_stops_at_a_dataset_off_its_contract(spark, odd, tmp_path):
