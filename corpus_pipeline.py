@@ -3,6 +3,11 @@
 Each stage takes the documents that the one before it kept. Its result is
 written as Parquet and read again, so a lost executor never costs more than one
 stage.
+
+Null and empty texts are clean, near-duplicates of each other (one stays) and hold no
+benchmark passage. Rows without an id stay unless a near-duplicate has one. Null languages
+and sources are groups of their own. An empty table gives an empty result. Further
+columns of the documents are kept.
 """
 
 from __future__ import annotations
