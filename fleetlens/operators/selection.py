@@ -68,7 +68,7 @@ def mutual_information(df: DataFrame, features: Sequence[str], target: str) -> D
     """feature, mi, mi_corrected, rank (1 = most informative, ties by name)."""
     above = distinct_above(df, features, MAX_VALUES_AS_CELLS)
     wide = [f for f in features if above[f]]
-    edges = {f: equal_width_edges(lo, hi) for f, (lo, hi) in value_ranges(df, wide).items()}
+    edges = {f: equal_width_edges(lo, hi) for f, (lo, hi) in (value_ranges(df, wide) if wide else {}).items()}
 
     def cell(f: str):
         if f in edges:

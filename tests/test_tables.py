@@ -23,6 +23,7 @@ ORACLES = {
     "score_confidence": (evaluation.score_confidence, evaluation.SCORE_CONFIDENCE_SQL),
     "classification_metrics": (evaluation.classification_metrics, evaluation.CLASSIFICATION_METRICS_SQL),
     "latest_reading_per_unit": (sensors.latest_reading_per_unit, sensors.LATEST_READING_PER_UNIT_SQL),
+    "engine_trouble_episodes": (sensors.engine_trouble_episodes, sensors.ENGINE_TROUBLE_EPISODES_SQL),
     "latest_model_per_profile": (history.latest_model_per_profile, history.LATEST_MODEL_PER_PROFILE_SQL),
     "retain_latest_runs": (history.retain_latest_runs, history.RETAIN_LATEST_RUNS_SQL),
     "dedupe_records": (cleaning.dedupe_records, cleaning.DEDUPE_RECORDS_SQL),
