@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,13 @@ def strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
+def listed_spelling(c: Column, names: Sequence[str]) -> Column:
+    """The one of ``names`` that a text equals apart from case and outer white space
+    (tabs and Unicode spaces too), else null."""
+    key = F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
+    return F.coalesce(*(F.when(key == name.lower(), F.lit(name)) for name in names))
+
+
 def thousands(c: Column) -> Column:
     """An integer with comma thousands separators: 160000 -> '160,000'."""
     return F.format_number(c.cast("bigint"), 0)

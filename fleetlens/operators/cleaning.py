@@ -19,6 +19,8 @@ from pyspark.sql.types import (
     StringType,
 )
 
+from fleetlens.functions.text import listed_spelling
+
 _NUMBER_TYPES = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType, DecimalType)
 
 
@@ -143,3 +145,28 @@ def resolve_target(
         if hit and hit != target and hit not in features:
             features.append(hit)
     return target, sorted(features)
+
+
+def _cleaned(df: DataFrame, categories: dict[str, Sequence[str]], ranges: dict[str, tuple[float, float]]) -> dict[str, Column]:
+    """The cleaned value of each column of ``df`` that has categories or a range."""
+    # NaN compares as greater than any number, so no range holds it.
+    within = {c: F.when((F.col(c) >= low) & (F.col(c) <= high), F.col(c)) for c, (low, high) in ranges.items() if c in df.columns}
+    return {c: listed_spelling(F.col(c), names) for c, names in categories.items() if c in df.columns} | within
+
+
+def clean_values(df: DataFrame, categories: dict[str, Sequence[str]], ranges: dict[str, tuple[float, float]]) -> DataFrame:
+    """One spelling per category; texts of no category and numbers outside their column's range become null."""
+    return df.withColumns(_cleaned(df, categories, ranges))
+
+
+def value_changes(df: DataFrame, row_id: str, categories: dict[str, Sequence[str]], ranges: dict[str, tuple[float, float]]) -> DataFrame:
+    """What :func:`clean_values` changes: row_id, column_name, old_value and new_value as text,
+    and change ('respelled', 'emptied', or 'nan' for a NaN that becomes null). Copies of a row count once."""
+    pairs = []
+    for name, new in _cleaned(df, categories, ranges).items():
+        old = F.col(name)
+        kind = F.when(new.isNotNull(), "respelled").when(F.lit(name in ranges) & (old.cast("string") == "NaN"), "nan").otherwise("emptied")
+        pairs.append(F.when(~old.eqNullSafe(new), F.struct(
+            F.lit(name).alias("column_name"), old.cast("string").alias("old_value"), new.cast("string").alias("new_value"), kind.alias("change"),
+        )))
+    return df.select(F.col(row_id).alias("row_id"), F.inline(F.array_compact(F.array(*pairs)))).dropDuplicates(["row_id", "column_name"])

@@ -168,3 +168,22 @@ def test_targets_of_the_datasets(spark, sf001):
     found = {r["profile_name"]: (r["target"], r["n_features"]) for r in cleaning.resolve_target(spark, sf001).collect()}
     assert found == {"vehicle_maintenance": ("Need_Maintenance", 19), "cars_hyundai": ("maintenance_type", 3),
                      "engine_data": ("engine_condition", 6)}
+
+
+def test_clean_tables_have_one_spelling_and_no_impossible_values(spark, fill, tmp_path):
+    truck = {"record_no": 1, "loaded_at": DAY, "Vehicle_Model": "\u00a0tRUCK\t", "Odometer_Reading": -1, "Fuel_Type": "Hay"}
+    fill("fleet_records", [truck, truck, {"record_no": 2, "loaded_at": DAY, "Vehicle_Model": "Car", "Odometer_Reading": 0}])
+    fill("sensor_checks", [{"check_id": 1, "tire_pressure": math.nan}, {"check_id": 2, "tire_pressure": 50.0}, {"check_id": 3, "tire_pressure": -999.0}])
+    folder, clean, again = fill("engine_telemetry", []), str(tmp_path / "clean"), str(tmp_path / "again")
+    found = {r["column_name"]: tuple(r)[1:] for r in cleaning.publish_clean_tables(spark, folder, clean).collect()}
+    assert len(found) == 17
+    assert [found[c] for c in ("Vehicle_Model", "Odometer_Reading", "Fuel_Type", "tire_pressure", "engine_rpm")] == [
+        (2, 0, 1, 0), (2, 0, 0, 1), (2, 1, 0, 1), (3, 1, 0, 1), (0, 0, 0, 0)]
+    rows = spark.read.parquet(table_path(clean, "fleet_records")).orderBy("record_no")
+    assert [tuple(r) for r in rows.select("Vehicle_Model", "Odometer_Reading", "Fuel_Type").collect()] == [("Truck", None, None), ("Car", 0, None)]
+    changes = spark.read.parquet(f"{clean}/changes").select("row_id", "column_name", "old_value", "change").collect()
+    assert {tuple(r) for r in changes} == {
+        (1, "Vehicle_Model", truck["Vehicle_Model"], "respelled"), (1, "Odometer_Reading", "-1", "emptied"), (1, "Fuel_Type", "Hay", "emptied"),
+        (1, "tire_pressure", "NaN", "nan"), (3, "tire_pressure", "-999.0", "emptied")}
+    cleaning.publish_clean_tables(spark, clean, again)
+    assert not spark.read.parquet(f"{again}/changes").count()

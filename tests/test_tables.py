@@ -27,6 +27,7 @@ ORACLES = {
     "latest_model_per_profile": (history.latest_model_per_profile, history.LATEST_MODEL_PER_PROFILE_SQL),
     "retain_latest_runs": (history.retain_latest_runs, history.RETAIN_LATEST_RUNS_SQL),
     "dedupe_records": (cleaning.dedupe_records, cleaning.DEDUPE_RECORDS_SQL),
+    "clean_training_data": (cleaning.clean_training_data, cleaning.CLEAN_TRAINING_DATA_SQL),
     "drop_configured_features": (cleaning.drop_configured_features, cleaning.DROP_CONFIGURED_FEATURES_SQL),
     "default_vehicle_attributes": (cleaning.default_vehicle_attributes, cleaning.DEFAULT_VEHICLE_ATTRIBUTES_SQL),
     "ordinal_encode": (features.ordinal_encode, features.ORDINAL_ENCODE_SQL),
