@@ -11,7 +11,7 @@ import pytest
 from fleetlens import session
 from fleetlens.operators import cleaning as cl
 from fleetlens.operators import selection as sel
-from fleetlens.plans import cleaning, evaluation, features, history, io, logs, vin
+from fleetlens.plans import cleaning, evaluation, features, history, io, logs, rules, sensors, vin
 from fleetlens.sources.tables import table_path
 
 DAY = datetime(2025, 1, 7)
@@ -187,3 +187,38 @@ def test_clean_tables_have_one_spelling_and_no_impossible_values(spark, fill, tm
         (1, "tire_pressure", "NaN", "nan"), (3, "tire_pressure", "-999.0", "emptied")}
     cleaning.publish_clean_tables(spark, clean, again)
     assert not spark.read.parquet(f"{again}/changes").count()
+
+
+def test_fleet_costs_count_each_vehicles_latest_record(spark, fill):
+    later = datetime(2025, 1, 8)
+    fill("fleet_records", [
+        {"record_no": 1, "vin": "V1", "loaded_at": DAY, "Vehicle_Model": "Van"},
+        {"record_no": 2, "vin": "V1", "loaded_at": later, "Vehicle_Model": " truck", "Brake_Condition": "Worn Out"},
+        {"record_no": 3, "vin": "V2", "loaded_at": DAY, "Vehicle_Model": "Truck", "Brake_Condition": "worn out"},
+        {"record_no": 4, "vin": "V3", "loaded_at": DAY, "Vehicle_Model": "Pickup"},
+        {"record_no": 5, "loaded_at": DAY, "Vehicle_Model": "Truck"},
+    ])
+    folder = fill("repair_costs", [
+        {"entry_no": 1, "trigger": "default", "cost_low": 10.0, "cost_high": 20.0},
+        {"entry_no": 2, "trigger": "brake_worn", "cost_low": 1.0, "cost_high": 2.0},
+        {"entry_no": 3, "trigger": "brake_worn", "cost_low": 100.0, "cost_high": 200.0},
+    ])
+    found = rules.fleet_cost_rollup(spark, folder).select("vehicle_model", "trigger", "vehicles", "cost_low_total", "cost_high_total")
+    assert {tuple(r) for r in found.collect()} == {("Truck", "brake_worn", 2, 200.0, 400.0), ("Other", "default", 1, 10.0, 20.0)}
+
+
+def test_health_of_one_unit(spark, fill):
+    readings = [{"reading_id": n, "unit_id": 7, "read_at": DAY, "coolant_temp": t} for n, t in enumerate([90.0, 101.0, 120.0, math.nan])]
+    folder = fill("engine_telemetry", readings + readings[2:3])
+    found = {r["sensor"]: r for r in sensors.unit_sensor_health(spark, folder).collect()}
+    counts = ("n_readings", "n_ok", "n_watch", "n_alert", "n_missing")
+    assert [found["coolant_temp"][c] for c in counts] == [4, 1, 1, 1, 1]
+    assert found["coolant_temp"]["alert_share"] == pytest.approx(1 / 3)
+    assert [found["engine_rpm"][c] for c in counts] == [4, 0, 0, 0, 4] and found["engine_rpm"]["alert_share"] is None
+
+
+def test_stored_features_hold_every_prepared_row(spark, sf001):
+    stored = features.feature_store_roundtrip(spark, sf001).collect()
+    prepared = {r["record_no"]: r["Need_Maintenance"] for r in cleaning.prepared_vehicles(spark, sf001).collect()}
+    assert len(stored) == len(prepared) and {r["record_no"]: r["label"] for r in stored} == prepared
+    assert {r["split"] for r in stored} == {"train", "test"} and len({len(r["features"]) for r in stored}) == 1
