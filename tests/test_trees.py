@@ -74,6 +74,16 @@ def test_cut_back_trees_equal_trees_with_that_limit():
         assert np.array_equal(trees.summed_values(own, codes, 99), trees.summed_values(trees.cut_back(deep, split), codes, depth))
 
 
+def test_one_way_down_serves_all_limits():
+    x, y = _rows(400, 3)
+    codes = np.clip(x * 5 + 15, 0, 31).astype(np.uint8)
+    deep = trees.grow(codes, y, 3, range(6), trees.Limits(20, 2, 2, 2), 1)
+    limits = [trees.Limits(3, 2, 2, 2), trees.Limits(20, 2, 30, 2), trees.Limits(6, 2, 11, 2)]
+    found = trees.summed_cuts(deep, codes, 20, [(count, trees.ends(deep, own)) for count, own in zip((6, 4, 1), limits)])
+    for count, own, sums in zip((6, 4, 1), limits, found):
+        assert np.array_equal(sums, trees.summed_values(trees.grow(codes, y, 3, range(count), own, 1), codes, 99))
+
+
 def _table(spark, x, y):
     return spark.createDataFrame([(r.tolist(), float(v)) for r, v in zip(x, y)], "feature_array array<double>, label double")
 
