@@ -6,8 +6,12 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
-from fleetlens.plans import rules, scoring
+from fleetlens import session
+from fleetlens.operators import conform
+from fleetlens.plans import rules, scoring, streams
 from fleetlens.plans.profiles import PROFILES
 
 
@@ -76,3 +80,39 @@ def test_fleet_and_requests_are_assessed(spark, sf001):
     for r in fleet + requests:
         assert 0 <= r["score"] <= 1 and r["label"] == int(r["score"] >= 0.5) and len(r["explanations"]) == 5
         assert r["status"] == ("Maintenance Required" if r["label"] else "No Maintenance Needed")
+
+
+def test_stream_scores_and_logs_each_request_once(spark, sf001, monkeypatch):
+    applied = spark.sparkContext.accumulator(0)
+
+    class Half:
+        """A stand-in for a model that counts the rows it is applied to."""
+
+        def transform(self, rows):
+            @F.udf("array<double>")
+            def shares(_):
+                applied.add(1)
+                return [0.5, 0.5]
+
+            return rows.withColumn("probability", array_to_vector(shares("request_id")))
+
+    monkeypatch.setattr(scoring, "serving_model", lambda *_: Half())
+    # Requests made up for this test.
+    body = '{"engine_rpm": 700, "lub_oil_pressure": 3.1, "fuel_pressure": 6, "coolant_pressure": 2, "lub_oil_temp": 77, "coolant_temp": 80}'
+    requests = _rows(spark, sf001, "score_requests", [
+        {"request_id": i, "received_at": datetime(2025, 1, 7), "client_host": "made.up", "route": "/predict/engine", "body": body if i else "{"}
+        for i in range(4)])
+    source, out = session.fresh_path(spark, "arrivals"), session.fresh_path(spark, "streams")
+    requests.coalesce(1).write.parquet(source)
+    found = streams.score_stream(spark, sf001, source, requests.schema, out).orderBy("request_id").collect()
+    assert [(r["accepted"], r["score"], r["label"]) for r in found] == [(False, None, None)] + [(True, 0.5, 1)] * 3
+    logged = spark.read.parquet(f"{out}/prediction_log").collect()
+    assert len(logged) == 3 and {r["input"][PROFILES["engine_data"].log_key("engine_rpm")] for r in logged} == {"700"}
+    assert applied.value == 3
+
+
+def test_a_filter_on_conformed_requests_parses_a_body_once(spark, sf001):
+    requests = spark.read.parquet(os.path.join(sf001, "score_requests.parquet"))
+    for schema in conform.REQUEST_SCHEMAS:
+        plan = conform.conform(requests, schema).where("accepted")._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json") == 1
