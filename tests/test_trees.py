@@ -116,3 +116,9 @@ def test_search_scores_equal_separate_forests(spark):
             limits = forest.forest_limits(trial, 5)
             own = trees.grow(fold.codes, fold.labels, 3, range(trial["n_estimators"]), limits, 3)
             assert abs(metrics.f1(fold.truth, trees.summed_values(own, fold.held, 99).argmax(axis=1)) - score) < 1e-9
+
+
+def test_values_of_a_class_lie_together():
+    grown = trees.Trees(*[np.zeros(1)] * 5, value=np.arange(6, dtype=np.float32).reshape(3, 2))
+    values = trees.values_by_class(grown, np.array([2, 0]))
+    assert values.tolist() == [[4, 0], [5, 1]] and all(own.flags.c_contiguous for own in values)
