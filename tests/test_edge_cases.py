@@ -19,6 +19,7 @@ from fleetlens.operators import profiling as prof
 from fleetlens.operators import rules
 from fleetlens.operators import sensors as sn
 from fleetlens.operators import vin as vn
+from fleetlens.operators.ranking import place_among
 from fleetlens.operators.selection import sorted_codes, spearman
 from fleetlens.operators.smote import search_blocks, smote
 from fleetlens.sources.csv import read_csv_typed, write_csv
@@ -309,3 +310,26 @@ def test_one_hot_of_unknown_and_missing_values(spark):
     vocab = fe.vocabularies(df.where("v != 'x'"), ["v"])["v"]
     assert vocab == ['a"b', "c"]
     assert [r[0] for r in df.select(fe.one_hot(F.col("v"), vocab)).collect()] == [[1.0, 0.0], [0.0, 1.0], [0.0, 0.0], [0.0, 0.0]]
+
+
+def test_synthetic_rows_rank_their_class_once(spark):
+    rows = [(i, int(i % 4 == 0), float(i), float(-i)) for i in range(40)]
+    grown = smote(spark.createDataFrame(rows, "id long, y int, a double, b double"), "id", "y", ["a", "b"], k=2)
+    assert "Window" not in grown._jdf.queryExecution().optimizedPlan().toString()
+    made = grown.where("synthetic").collect()
+    assert len(made) == 20 and all(r["y"] == 1 and r["a"] == pytest.approx(-r["b"]) and 0 <= r["a"] <= 36 for r in made)
+
+
+def test_bins_need_no_function_over_edges(spark):
+    edges = [float(i) for i in range(11)]
+    values = [None, -0.5, 0.0, 0.99, 1.0, 9.5, 10.0, 10.5]
+    binned = spark.createDataFrame([(v, edges) for v in values], "v double, edges array<double>").select(
+        prof.bin_of_array(F.col("v"), F.col("edges")).alias("bin"))
+    assert [r["bin"] for r in binned.collect()] == [None, -1, 0, 0, 1, 9, 9, -1]
+    assert "lambda" not in binned._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_place_among_bounds(spark):
+    values = [(0, None), (1, 0.5), (2, 1.0), (3, 2.5), (4, float("nan"))]
+    placed = spark.createDataFrame(values, "i int, v double").select("i", place_among([1.0, 2.0], F.col("v")).alias("place"))
+    assert [r["place"] for r in placed.orderBy("i").collect()] == [0, 0, 1, 2, 2]
