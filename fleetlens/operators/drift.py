@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens import session
 from fleetlens.functions.values import parse_number
 from fleetlens.operators.profiling import bin_of_array, binned
 
@@ -144,15 +145,11 @@ def log_live_cells(entries: DataFrame, keys: DataFrame, bucket: Sequence[str] =
         *bucket, "profile_name", F.explode("input").alias("key", "value")
     ).where(F.col("value").isNotNull() & (F.col("value") != ""))
     joined = exploded.join(F.broadcast(keys), ["profile_name", "key"])
-    number = parse_number(F.col("value"))
-    cell = (
-        F.when(
-            F.col("kind") == "numeric",
-            bin_of_array(number, F.col("edges")).cast("string"),
-        ).otherwise(F.col("value"))
-    )
+    numeric = F.col("kind") == "numeric"
+    numbered = session.work_out(joined.withColumn("number", F.when(numeric, parse_number(F.col("value")))))
+    cell = F.when(numeric, bin_of_array(F.col("number"), F.col("edges")).cast("string")).otherwise(F.col("value"))
     return (
-        joined.select(*bucket, "profile_name", "feature", cell.alias("cell"))
+        numbered.select(*bucket, "profile_name", "feature", cell.alias("cell"))
         .where(F.col("cell").isNotNull())
         .groupBy(*bucket, "profile_name", "feature", "cell")
         .agg(F.count(F.lit(1)).alias("live_count"))
