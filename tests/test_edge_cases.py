@@ -333,3 +333,14 @@ def test_place_among_bounds(spark):
     values = [(0, None), (1, 0.5), (2, 1.0), (3, 2.5), (4, float("nan"))]
     placed = spark.createDataFrame(values, "i int, v double").select("i", place_among([1.0, 2.0], F.col("v")).alias("place"))
     assert [r["place"] for r in placed.orderBy("i").collect()] == [0, 0, 1, 2, 2]
+
+
+def test_logged_numbers_are_parsed_once(spark):
+    entries = spark.createDataFrame([("p", {"a": "1.5", "b": "x"}), ("p", {"a": "junk", "b": ""})], "profile_name string, input map<string,string>")
+    keys = spark.createDataFrame(
+        [("p", "a", "A", "numeric", [float(i) for i in range(11)]), ("p", "b", "B", "text", None)],
+        "profile_name string, key string, feature string, kind string, edges array<double>")
+    cells = dr.log_live_cells(entries, keys)
+    assert sorted(tuple(r) for r in cells.collect()) == [("p", "A", "1", 1), ("p", "B", "x", 1)]
+    # Parsing a number mentions its pattern twice.
+    assert cells._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 2
