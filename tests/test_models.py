@@ -51,6 +51,15 @@ def test_boosting_round_equals_plain_trees():
         assert np.allclose(values[rows, k], [plain[r] for r in rows])
 
 
+def test_boosting_round_tells_where_its_rows_end():
+    rng = np.random.default_rng(5)
+    codes, rows = rng.integers(0, 32, (300, 3)).astype(np.uint8), np.arange(0, 300, 2)
+    ends = np.full((2, 300), -1)
+    grown = boosting.boosting_round(codes, rows, rng.standard_normal((300, 2)), rng.random((300, 2)), 4, ends)
+    assert len(grown.left) > 20 and np.array_equal(ends[:, rows], tr.reached(grown, codes[rows], 9).T)
+    assert (ends[:, 1::2] == -1).all()
+
+
 @pytest.mark.parametrize("classes", [2, 4])
 @pytest.mark.parametrize("family, params", [
     ("boosted_trees", {"n_estimators": 30, "max_depth": 3, "learning_rate": 0.2, "subsample": 0.9}),
