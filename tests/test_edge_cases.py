@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 
 import numpy as np
@@ -21,7 +23,7 @@ from fleetlens.operators import sensors as sn
 from fleetlens.operators import vin as vn
 from fleetlens.operators.ranking import place_among
 from fleetlens.operators.selection import sorted_codes, spearman
-from fleetlens.operators.smote import search_blocks, smote
+from fleetlens.operators.smote import nearest, search_blocks, smote
 from fleetlens.sources.csv import read_csv_typed, write_csv
 from fleetlens.sources.documents import body_map
 
@@ -202,6 +204,35 @@ def test_exact_quantiles_match_numpy_when_narrowing(spark, monkeypatch):
     assert np.allclose(got, want, rtol=0, atol=1e-12)
 
 
+def test_ranks_in_the_same_interval_are_counted_together(spark, monkeypatch):
+    held, table = [], prof.fitted_table
+    monkeypatch.setattr(prof, "fitted_table", lambda spark, rows, schema: held.append(len(rows)) or table(spark, rows, schema))
+    monkeypatch.setattr(prof, "COLLECT_AT_MOST", 100)
+    df = spark.range(2000).select(F.col("id").cast("double").alias("x"), (-F.col("id")).cast("double").alias("y"))
+    found = prof.exact_quantiles(df, ["x", "y"])
+    assert found == {"x": [499.75, 999.5, 1499.25], "y": [-1499.25, -999.5, -499.75]}
+    assert held[0] == 2  # one interval a column, not one a rank
+
+
+def test_class_rank_needs_one_shuffle_and_keeps_rows_without_a_class(spark):
+    rows = spark.createDataFrame([(i, None if i % 3 else "0") for i in range(60)], "id long, class string")
+    ranked = fe.class_rank(rows, "id", "class", 1)
+    assert ranked.columns == ["id", "class", "_rank"]
+    for name, count in ((None, 40), ("0", 20)):
+        own = [r["_rank"] for r in ranked.where(F.col("class").eqNullSafe(F.lit(name))).collect()]
+        assert sorted(own) == list(range(1, count + 1))
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        ranked.explain()
+    assert plan.getvalue().count("Exchange hash") == 4  # rows once, their counts three times
+
+
+def test_nearest_neighbours_equal_brute_force():
+    x, of = np.random.default_rng(3).normal(size=(150, 4)), np.arange(0, 150, 2)
+    far = ((x[of][:, None] - x) ** 2).sum(axis=2)
+    far[np.arange(len(of)), of] = np.inf
+    assert np.array_equal(nearest(x, 5, of), far.argsort(axis=1)[:, :5])
+
+
 def test_kernel_svm_multiclass_gives_calibrated_class_scores(spark):
     import random
 
