@@ -94,6 +94,16 @@ def test_machines_fitted_together_equal_separate_ones_and_are_optimal(spark):
         assert own["n"].sum() == 400 and own[own["label"] == own["predicted"]]["n"].sum() == (named == y).sum()
 
 
+def test_only_rows_that_change_sides_change_the_products(spark):
+    x, y = _rows(300, 2)
+    weights, before = np.random.default_rng(3).standard_normal((2, 5))
+    same, moved = (svm._changes(_table(spark, x, y), [{}], 1, {(0, 0): (0, weights, w)})[0, 0] for w in (weights, before))
+    points, sign = svm.mapped({}, x), np.where(y == 1, 1, -1)
+    lack, near, was = 1 - sign * (points @ weights), *(points[sign * (points @ w) < 1] for w in (weights, before))
+    assert not same[2].any() and np.allclose(moved[2], near.T @ near - was.T @ was)
+    assert np.allclose([moved[0], *moved[1]], [(np.maximum(lack, 0) ** 2).sum(), *(sign * np.maximum(lack, 0)) @ points])
+
+
 @pytest.mark.parametrize("kernel", [svm.Kernel("rbf", 0.4), svm.Kernel("poly", 0.5, 2), svm.Kernel("poly", 0.5, 3)])
 def test_feature_maps_approach_their_kernels(kernel):
     x = np.random.default_rng(0).standard_normal((30, 12)) / 3

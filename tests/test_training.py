@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 import pytest
 
 from fleetlens.operators import metrics as mt
@@ -73,6 +75,24 @@ def test_a_stopped_run_resumes_and_trains_nothing_again(spark, sf001, monkeypatc
     assert all(abs(sum(r["class_scores"]) - 1) < 1e-9 and r["predicted_class"] for r in scored) and not fitted
 
 
+def test_baselines_are_fitted_beside_the_search(spark, sf001, monkeypatch):
+    began = threading.Event()
+
+    def fitted(*_):
+        began.set()
+        raise ValueError  # so the baseline is left out
+
+    def searched(_):
+        assert began.wait(20)
+        raise LookupError
+
+    monkeypatch.setattr(training, "fit_family", fitted)
+    monkeypatch.setattr(training.ProfileRun, "prepared", lambda _: None)
+    monkeypatch.setattr(training.ProfileRun, "tuned", searched)
+    with pytest.raises(LookupError):
+        training.ProfileRun(spark, sf001, "engine_data", TRIALS + 1).leaderboard()
+
+
 def test_sampled_settings_lie_in_their_spaces():
     for profile in PROFILES:
         trials = training.sampled_trials(profile, "random_forest", 50)
